@@ -23,8 +23,8 @@ def month_start(ts: Column) -> Column:
 
 def parse_day_month_year(col: Column) -> Column:
     """A ``dd/MM/yyyy`` text as a date; null unless it names a real calendar day."""
-    shaped = col.rlike(r"^\d{2}/\d{2}/\d{4}$")
-    return F.when(shaped, F.try_to_date(col, F.lit("dd/MM/yyyy")))
+    shaped = col.rlike(r"^\d{2}/\d{2}/\d{4}\z")
+    return F.when(shaped, F.try_to_date(col, "dd/MM/yyyy"))
 
 
 def run_stamp(ts: Column) -> Column:
