@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from aerolith import tables as T
 from aerolith.functions import CANCELLED, FLOWN, minutes_between
 from aerolith.plans.flights import latest_flights
+from aerolith.session import checkpoint_root
 
 SCORE_FROM = dt.datetime(2022, 1, 1)
 SCORE_UNTIL = dt.datetime(2023, 1, 1)
@@ -74,6 +75,7 @@ def _split(examples: DataFrame, score_from: dt.datetime, score_until: dt.datetim
     every optimiser pass), so the features are checkpointed once instead of
     re-deriving the merged flight table on each pass.
     """
+    checkpoint_root(examples.sparkSession)
     dep = F.col("scheduled_departure")
     examples = (schedule_features(examples)
                 .select(*dict.fromkeys(KEY_COLUMNS + CATEGORICAL + NUMERIC + ["label"]))

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from aerolith import tables as T
 from aerolith.operators.graph import bfs_hops, connected_components, pagerank
 from aerolith.plans.flights import flown
+from aerolith.session import checkpoint_root
 
 
 def flown_graph(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vertices (``id``) and weighted directed edges (``src``, ``dst``, ``weight``)."""
+    checkpoint_root(flights.sparkSession)
     # One pass over the flights: routes with their flight counts, null ends
     # kept so that airports whose other end is missing remain vertices.
     routes = (flown(flights).groupBy(F.col("origin_icao").alias("src"), F.col("dest_icao").alias("dst"))

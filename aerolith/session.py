@@ -7,6 +7,7 @@ session is used as it is.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,15 +45,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep stream checkpoints or stage intermediate
     tables write below this folder, which on a cluster is shared storage
-    visible to every executor.  The setting must be present.
+    visible to every executor.  On a cluster the setting must be present.
+    Only a local-mode session without it gets a scratch folder of its own,
+    since there every "executor" shares the machine's disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "before running jobs that stage data")
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "before running jobs that checkpoint or stage data")
+        root = tempfile.mkdtemp(prefix="aerolith-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
