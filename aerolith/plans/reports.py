@@ -120,16 +120,21 @@ def top_route(flights: DataFrame, registry: DataFrame, responses: DataFrame) ->
 
     Ties go to the smallest origin, then the smallest destination.
     """
+    return top_route_with(flights, _airline_names(registry), _airports(responses))
+
+
+def top_route_with(flights: DataFrame, airline_names: DataFrame, airports: DataFrame) -> DataFrame:
+    """``top_route`` against prepared dimensions: (airline_icao, airline_name) and
+    (icao, name, state), one row per code."""
     best = top_per_group(flown_route_counts(flights), ["airline_icao"],
                          [F.col("flights").desc(), F.col("origin_icao"), F.col("dest_icao")])
-    airports = _airports(responses)
     origin = airports.select(F.col("icao").alias("origin_icao"),
                              F.col("name").alias("origin_name"),
                              F.col("state").alias("origin_state"))
     dest = airports.select(F.col("icao").alias("dest_icao"),
                            F.col("name").alias("dest_name"),
                            F.col("state").alias("dest_state"))
-    return (best.join(_airline_names(registry), "airline_icao", "left")
+    return (best.join(airline_names, "airline_icao", "left")
                 .join(origin, "origin_icao", "left")
                 .join(dest, "dest_icao", "left")
                 .select("airline_icao", "airline_name", "origin_icao", "origin_name",
@@ -152,13 +157,18 @@ def leading_airline(flights: DataFrame, registry: DataFrame, responses: DataFram
     The winner is chosen on the counts alone, before the names are joined, so
     the joins touch one row per airport and year.
     """
+    return leading_airline_with(flights, _airline_names(registry), _airports(responses))
+
+
+def leading_airline_with(flights: DataFrame, airline_names: DataFrame,
+                         airports: DataFrame) -> DataFrame:
+    """``leading_airline`` against prepared dimensions (see ``top_route_with``)."""
     counts = yearly_movements(flights)
     best = top_per_group(counts, ["airport_icao", "year"],
                          [F.col("movements").desc(), F.col("airline_icao")])
-    names = _airports(responses).select(F.col("icao").alias("airport_icao"),
-                                        F.col("name").alias("airport_name"))
+    names = airports.select(F.col("icao").alias("airport_icao"), F.col("name").alias("airport_name"))
     return (best.join(names, "airport_icao", "left")
-                .join(_airline_names(registry), "airline_icao", "left")
+                .join(airline_names, "airline_icao", "left")
                 .select(*ACTIVITY_COLUMNS))
 
 
