@@ -27,7 +27,7 @@ def _count(condition=None):
 
 def monthly_airline_flights(flights: DataFrame) -> DataFrame:
     """Scheduled flights per airline and month, split by status."""
-    latest = latest_flights(flights)
+    latest = latest_flights(flights, [])
     return (latest.groupBy("airline_icao", month_start(F.col("scheduled_departure")).alias("month"))
                   .agg(_count().alias("flights"),
                        _count(F.col("status") == FLOWN).alias("flown"),
@@ -38,7 +38,7 @@ def monthly_airline_flights(flights: DataFrame) -> DataFrame:
 
 def on_time_performance(flights: DataFrame, on_time_minutes: int = ON_TIME_MINUTES) -> DataFrame:
     """Share of flown flights departing at most ``on_time_minutes`` late, and the mean delay."""
-    measured = flown(flights).where(F.col("departed_at").isNotNull())
+    measured = flown(flights, ["departed_at"]).where(F.col("departed_at").isNotNull())
     delay = minutes_between(F.col("scheduled_departure"), F.col("departed_at"))
     return (measured.select("airline_icao", month_start(F.col("scheduled_departure")).alias("month"),
                             delay.alias("delay"))
@@ -53,7 +53,7 @@ def on_time_performance(flights: DataFrame, on_time_minutes: int = ON_TIME_MINUT
 
 def cancellation_rate_by_route(flights: DataFrame) -> DataFrame:
     """Cancellation rate per directed route."""
-    latest = latest_flights(flights).where(F.col("origin_icao").isNotNull()
+    latest = latest_flights(flights, ["origin_icao", "dest_icao"]).where(F.col("origin_icao").isNotNull()
                                            & F.col("dest_icao").isNotNull())
     return (latest.groupBy("origin_icao", "dest_icao")
                   .agg(_count().alias("flights"),
@@ -63,7 +63,7 @@ def cancellation_rate_by_route(flights: DataFrame) -> DataFrame:
 
 def airport_hourly_peak(flights: DataFrame) -> DataFrame:
     """Busiest planned hour per airport and year (departures plus arrivals)."""
-    planned = latest_flights(flights).where(
+    planned = latest_flights(flights, ["origin_icao", "dest_icao", "scheduled_arrival"]).where(
         F.col("status").isNull() | (F.col("status") != CANCELLED))
     ends = planned.select(F.inline(F.array(
         F.struct(F.col("origin_icao").alias("airport_icao"),
@@ -79,7 +79,7 @@ def airport_hourly_peak(flights: DataFrame) -> DataFrame:
 
 def route_market_share(flights: DataFrame) -> DataFrame:
     """Each airline's share of flown flights per directed route and year."""
-    per_airline = (flown(flights)
+    per_airline = (flown(flights, ["origin_icao", "dest_icao"])
                    .where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull())
                    .groupBy("origin_icao", "dest_icao",
                             F.year("scheduled_departure").alias("year"), "airline_icao")
@@ -94,7 +94,7 @@ def airline_network_reach(flights: DataFrame) -> DataFrame:
     Flown flights are first reduced to one row per (airline, origin,
     destination); both distinct counts are taken from those rows.
     """
-    routes = (flown(flights).groupBy("airline_icao", "origin_icao", "dest_icao")
+    routes = (flown(flights, ["origin_icao", "dest_icao"]).groupBy("airline_icao", "origin_icao", "dest_icao")
                             .agg(_count().alias("n")))
     per_route = (routes.groupBy("airline_icao")
                        .agg(_count(F.col("origin_icao").isNotNull()
@@ -112,7 +112,7 @@ def airline_network_reach(flights: DataFrame) -> DataFrame:
 
 def airport_yoy_growth(flights: DataFrame) -> DataFrame:
     """Flown movements per airport and year, and the change on the year before."""
-    ends = flown(flights).select(F.year("scheduled_departure").alias("year"),
+    ends = flown(flights, ["origin_icao", "dest_icao"]).select(F.year("scheduled_departure").alias("year"),
                                  F.explode(F.array("origin_icao", "dest_icao")).alias("airport_icao"))
     yearly = (ends.where(F.col("airport_icao").isNotNull())
                   .groupBy("airport_icao", "year").agg(_count().alias("movements")))
@@ -136,7 +136,7 @@ def interstate_flows(flights: DataFrame, responses: DataFrame) -> DataFrame:
     states = bounded_broadcast(lookup_found(responses).select("icao", "state"))
     origin = states.select(F.col("icao").alias("origin_icao"), F.col("state").alias("origin_state"))
     dest = states.select(F.col("icao").alias("dest_icao"), F.col("state").alias("dest_state"))
-    return (flown(flights).select("origin_icao", "dest_icao", "scheduled_departure")
+    return (flown(flights, ["origin_icao", "dest_icao"]).select("origin_icao", "dest_icao", "scheduled_departure")
             .join(origin, "origin_icao").join(dest, "dest_icao")
             .groupBy("origin_state", "dest_state", F.year("scheduled_departure").alias("year"))
             .agg(_count().alias("flights")))
@@ -147,7 +147,7 @@ ROLLING_DAYS = 7
 
 def airline_daily_rolling(flights: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
     """Daily flown flights per airline and the total over the trailing ``days`` days."""
-    daily = (flown(flights).groupBy("airline_icao", F.to_date("scheduled_departure").alias("day"))
+    daily = (flown(flights, []).groupBy("airline_icao", F.to_date("scheduled_departure").alias("day"))
                            .agg(_count().alias("flights")))
     trailing = (Window.partitionBy("airline_icao").orderBy(F.unix_date("day"))
                 .rangeBetween(-(days - 1), Window.currentRow))
@@ -163,7 +163,7 @@ def top_routes_global(flights: DataFrame, k: int = TOP_ROUTES) -> DataFrame:
     Spark evaluates the rank filter with a partial per-partition limit before
     the single ranking step, so only candidate rows reach it.
     """
-    counts = (flown(flights).where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull())
+    counts = (flown(flights, ["origin_icao", "dest_icao"]).where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull())
                             .groupBy("origin_icao", "dest_icao").agg(_count().alias("flights")))
     ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.col("flights").desc())))
     return ranked.where(F.col("rank") <= k)
@@ -171,7 +171,7 @@ def top_routes_global(flights: DataFrame, k: int = TOP_ROUTES) -> DataFrame:
 
 def block_time_stats(flights: DataFrame) -> DataFrame:
     """Scheduled and actual block times per directed route, in minutes."""
-    rows = (flown(flights)
+    rows = (flown(flights, ["origin_icao", "dest_icao", "departed_at", "arrived_at", "scheduled_arrival"])
             .where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull()
                    & F.col("departed_at").isNotNull() & F.col("arrived_at").isNotNull()
                    & (F.col("arrived_at") >= F.col("departed_at")))
@@ -188,7 +188,8 @@ def block_time_stats(flights: DataFrame) -> DataFrame:
 
 def airport_delay_summary(flights: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
     """Departures measured, mean delay and delays over ``threshold`` minutes, per origin and year."""
-    rows = (flown(flights).where(F.col("origin_icao").isNotNull() & F.col("departed_at").isNotNull())
+    rows = (flown(flights, ["origin_icao", "departed_at"])
+            .where(F.col("origin_icao").isNotNull() & F.col("departed_at").isNotNull())
             .select("origin_icao", F.year("scheduled_departure").alias("year"),
                     minutes_between(F.col("scheduled_departure"), F.col("departed_at")).alias("delay")))
     return (rows.groupBy("origin_icao", "year")
@@ -198,7 +199,7 @@ def airport_delay_summary(flights: DataFrame, threshold: int = ON_TIME_MINUTES)
 
 def justification_breakdown(flights: DataFrame) -> DataFrame:
     """How often each justification code is given, per airline and year."""
-    latest = latest_flights(flights).where(F.col("justification_code").isNotNull())
+    latest = latest_flights(flights, ["justification_code"]).where(F.col("justification_code").isNotNull())
     return (latest.groupBy("airline_icao", F.year("scheduled_departure").alias("year"),
                            "justification_code")
                   .agg(_count().alias("flights"),

@@ -27,7 +27,7 @@ HEAVY_HITTER_SHARE = 0.005
 
 def delay_quantiles_approx(flights: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile of departure delay per airline."""
-    delays = (flown(flights).where(F.col("departed_at").isNotNull())
+    delays = (flown(flights, ["departed_at"]).where(F.col("departed_at").isNotNull())
               .select("airline_icao",
                       whole_minutes_between(F.col("scheduled_departure"),
                                             F.col("departed_at")).alias("delay")))

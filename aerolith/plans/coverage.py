@@ -55,7 +55,7 @@ def flights_after_authorisation_expiry(flights: DataFrame, registry: DataFrame)
               .select(F.col("icao").alias("airline_icao"),
                       parse_day_month_year(F.col("valid_until")).alias("expiry"))
               .where(F.col("expiry").isNotNull()))
-    return (flown(flights).select("airline_icao", "scheduled_departure")
+    return (flown(flights, []).select("airline_icao", "scheduled_departure")
             .join(bounded_broadcast(expiry), "airline_icao")
             .where(F.to_date("scheduled_departure") > F.col("expiry"))
             .groupBy("airline_icao", "expiry")

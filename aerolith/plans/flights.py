@@ -62,19 +62,23 @@ def complete_key(flights: DataFrame) -> Column:
         & F.col("scheduled_departure").isNotNull()
 
 
-def flights_upsert(flights: DataFrame) -> DataFrame:
+def flights_upsert(flights: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per flight key: its most recently landed version, with the record count.
 
     The newest version is the row with the latest landing time, then the
     greatest file name, then the greatest position in the file.  Rows with an
-    incomplete key are left out (see ``incomplete_key_rows``).
+    incomplete key are left out (see ``incomplete_key_rows``).  ``columns``
+    limits the carried values to those a caller needs: the choice of the
+    newest row does not depend on them, and narrower rows make the sort and
+    shuffle behind the merge cheaper.
     """
-    values = F.struct(*[F.col(c) for c in UPSERT_VALUES])
+    carried = UPSERT_VALUES if columns is None else [c for c in UPSERT_VALUES if c in columns]
+    values = F.struct(*[F.col(c) for c in carried])
     order = F.struct("landed_at", "landing_file", "file_row")
     return (flights.where(complete_key(flights))
                    .groupBy(*KEY)
                    .agg(F.max_by(values, order).alias("_v"), F.count(F.lit(1)).alias("records"))
-                   .select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in UPSERT_VALUES], "records"))
+                   .select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in carried], "records"))
 
 
 def incomplete_key_rows(flights: DataFrame) -> DataFrame:
@@ -82,14 +86,19 @@ def incomplete_key_rows(flights: DataFrame) -> DataFrame:
     return flights.where(~complete_key(flights))
 
 
-def latest_flights(flights: DataFrame) -> DataFrame:
-    """Latest version of each flight with its normalised status as ``status``."""
-    return flights_upsert(flights).withColumn("status", normalise_status(F.col("situation")))
+def latest_flights(flights: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of each flight with its normalised status as ``status``.
+
+    ``columns`` names the value columns to carry besides the key and status.
+    """
+    carried = None if columns is None else list(dict.fromkeys([*columns, "situation"]))
+    return (flights_upsert(flights, carried)
+            .withColumn("status", normalise_status(F.col("situation"))))
 
 
-def flown(flights: DataFrame) -> DataFrame:
+def flown(flights: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest versions of flights whose status is flown."""
-    return latest_flights(flights).where(F.col("status") == FLOWN)
+    return latest_flights(flights, columns).where(F.col("status") == FLOWN)
 
 
 # ---------------------------------------------------------------- revisions

@@ -39,6 +39,8 @@ SCORE_UNTIL = dt.datetime(2023, 1, 1)
 CATEGORICAL = ["airline_icao", "line_type", "origin_icao", "dest_icao", "dep_hour",
                "dep_weekday", "dep_month"]
 NUMERIC = ["planned_block_min"]
+# Flight columns the features are derived from (besides the flight key).
+MODEL_INPUTS = ["line_type", "origin_icao", "dest_icao", "scheduled_arrival"]
 
 
 def schedule_features(df: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def cancellation_model(flights: DataFrame, score_from: dt.datetime = SCORE_FROM,
                        score_until: dt.datetime = SCORE_UNTIL,
                        reg_param: float = 0.05) -> DataFrame:
     """Chance that each flight of the scoring period is cancelled."""
-    examples = (latest_flights(flights).where(F.col("status").isin(FLOWN, CANCELLED))
+    examples = (latest_flights(flights, MODEL_INPUTS).where(F.col("status").isin(FLOWN, CANCELLED))
                 .withColumn("label", (F.col("status") == CANCELLED).cast("double")))
     train, score = _split(examples, score_from, score_until)
     model = Pipeline(stages=_encoder_stages() + [
@@ -106,7 +108,7 @@ def arrival_delay_model(flights: DataFrame, score_from: dt.datetime = SCORE_FROM
                         score_until: dt.datetime = SCORE_UNTIL,
                         reg_param: float = 0.01) -> DataFrame:
     """Predicted arrival delay (minutes) of each flown flight of the scoring period."""
-    examples = (latest_flights(flights)
+    examples = (latest_flights(flights, MODEL_INPUTS + ["arrived_at"])
                 .where((F.col("status") == FLOWN) & F.col("arrived_at").isNotNull()
                        & F.col("scheduled_arrival").isNotNull())
                 .withColumn("label", minutes_between(F.col("scheduled_arrival"), F.col("arrived_at"))))

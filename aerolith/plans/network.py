@@ -22,7 +22,7 @@ def flown_graph(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     checkpoint_root(flights.sparkSession)
     # One pass over the flights: routes with their flight counts, null ends
     # kept so that airports whose other end is missing remain vertices.
-    routes = (flown(flights).groupBy(F.col("origin_icao").alias("src"), F.col("dest_icao").alias("dst"))
+    routes = (flown(flights, ["origin_icao", "dest_icao"]).groupBy(F.col("origin_icao").alias("src"), F.col("dest_icao").alias("dst"))
                             .agg(F.count(F.lit(1)).alias("weight"))
                             .checkpoint(eager=True))
     vertices = (routes.select(F.explode(F.array("src", "dst")).alias("id"))

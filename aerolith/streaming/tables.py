@@ -8,13 +8,9 @@ off, and writes are keyed by batch id so that a replayed batch is a no-op.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aerolith import tables as T
 from aerolith.operators.versioning import change_runs
@@ -77,40 +73,65 @@ def keep_current(aggregate: DataFrame, result_dir: str, checkpoint_dir: str) ->
 # ---------------------------------------------------------------- de-duplication
 
 
-def _first_copy(schema_names: list[str]):
-    order = [schema_names.index(c) for c in STREAM_ORDER]
-
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values([schema_names[i] for i in order], kind="stable").head(1)
-        state.update((True,))
-        yield first
-
-    return emit
-
+def copy_positions(flights: DataFrame) -> DataFrame:
+    """Running first and last delivery position (landing time, file, line) per record content.
 
-def dedup_stream(flights: DataFrame) -> DataFrame:
-    """Append-only stream of first copies: a record is emitted when no copy arrived before.
-
-    Copies agree on every data column (null equal to null).  The state holds
-    one flag per distinct record, so a copy arriving in any later batch - or
-    after a restart - is dropped; within a batch the earliest delivered copy
-    (landing time, file, position) is kept.
+    A streaming aggregation kept in the state store: one entry per distinct
+    record, combined map-side within each batch, entirely in the JVM.
     """
-    names = flights.columns
+    position = F.struct(*STREAM_ORDER)
     return (flights.groupBy(*T.FLIGHT_DATA_COLUMNS)
-                   .applyInPandasWithState(_first_copy(names), outputStructType=flights.schema,
-                                           stateStructType="seen boolean", outputMode="append",
-                                           timeoutConf=GroupStateTimeout.NoTimeout))
+                   .agg(F.min(position).alias("first"), F.max(position).alias("last")))
+
+
+def _after(position: dict | None) -> F.Column:
+    """Rows whose first position lies beyond ``position`` in stream order."""
+    if position is None:
+        return F.lit(True)
+    landed, name, row = (F.col(f"first.{c}") for c in STREAM_ORDER)
+    at, file, line = (F.lit(position[c]) for c in STREAM_ORDER)
+    return (landed > at) | ((landed == at) & ((name > file) | ((name == file) & (row > line))))
 
 
 def emit_first_copies(flights: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Write the de-duplicated stream to a Parquet table (exactly once, append only)."""
-    return (dedup_stream(flights).writeStream.outputMode("append").format("parquet")
-            .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+    """Append each record the first time it arrives; later copies are dropped.
+
+    Copies agree on every data column (null equal to null).  Rows arrive in
+    stream order (landing time, file, line), so a record first seen in the
+    current batch is exactly one whose first position lies beyond the first
+    position of every record emitted before.  Each batch writes its new
+    records, then the highest first position among them, under its batch id;
+    the batch's stateful plan runs once, and a replayed batch rewrites the
+    same output.
+    """
+    marks_dir = f"{out_dir}_marks"
+
+    def write(updated: DataFrame, batch_id: int) -> None:
+        spark = updated.sparkSession
+        previous = _high_water(spark, marks_dir, batch_id)
+        fresh = updated.where(_after(previous)).select(
+            *T.FLIGHT_DATA_COLUMNS,
+            *[F.col(f"first.{c}").alias(c) for c in ("landing_file", "file_row", "landed_at")])
+        _overwrite_batch(fresh, out_dir, batch_id)
+        written = spark.read.parquet(out_dir).where(F.col(BATCH_COLUMN) == batch_id)
+        mark = written.agg(F.max(F.struct(*STREAM_ORDER)).alias("m")).select("m.*")
+        _overwrite_batch(mark.where(F.col("landed_at").isNotNull()), marks_dir, batch_id)
+
+    return _start(copy_positions(flights), write, checkpoint_dir, output_mode="update")
+
+
+def _high_water(spark: SparkSession, marks_dir: str, batch_id: int) -> dict | None:
+    """Highest first position among the records emitted before ``batch_id``."""
+    if not list_dirs(spark, marks_dir):
+        return None
+    row = (spark.read.parquet(marks_dir).where(F.col(BATCH_COLUMN) < batch_id)
+                .agg(F.max(F.struct(*STREAM_ORDER)).alias("m")).first())
+    return None if row is None or row["m"] is None else row["m"].asDict()
+
+
+def first_copies(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The de-duplicated flight records emitted so far."""
+    return spark.read.parquet(out_dir).select(*T.FLIGHT_COLUMNS)
 
 
 # ---------------------------------------------------------------- upsert by flight key
