@@ -38,7 +38,10 @@ SCORE_UNTIL = dt.datetime(2023, 1, 1)
 
 CATEGORICAL = ["airline_icao", "line_type", "origin_icao", "dest_icao", "dep_hour",
                "dep_weekday", "dep_month"]
-NUMERIC = ["planned_block_min"]
+NUMERIC = ["planned_block_hours"]
+# Optimiser passes; both losses converge well before this on the strongly
+# regularised problems here, and every pass is a full scan of the training rows.
+MAX_ITERATIONS = 30
 # Flight columns the features are derived from (besides the flight key).
 MODEL_INPUTS = ["line_type", "origin_icao", "dest_icao", "scheduled_arrival"]
 
@@ -52,7 +55,7 @@ def schedule_features(df: DataFrame) -> DataFrame:
         F.hour(dep).cast("string").alias("dep_hour"),
         F.dayofweek(dep).cast("string").alias("dep_weekday"),
         F.month(dep).cast("string").alias("dep_month"),
-        F.coalesce(planned, F.lit(0.0)).alias("planned_block_min"),
+        F.coalesce(planned / F.lit(60.0), F.lit(0.0)).alias("planned_block_hours"),
     )
 
 
@@ -97,7 +100,7 @@ def cancellation_model(flights: DataFrame, score_from: dt.datetime = SCORE_FROM,
     train, score = _split(examples, score_from, score_until)
     model = Pipeline(stages=_encoder_stages() + [
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                           elasticNetParam=0.0, standardization=False, maxIter=100,
+                           elasticNetParam=0.0, standardization=False, maxIter=MAX_ITERATIONS,
                            tol=1e-7)]).fit(train)
     scored = model.transform(score)
     return scored.select("airline_icao", "flight_number", "scheduled_departure",
@@ -115,7 +118,8 @@ def arrival_delay_model(flights: DataFrame, score_from: dt.datetime = SCORE_FROM
     train, score = _split(examples, score_from, score_until)
     model = Pipeline(stages=_encoder_stages() + [
         LinearRegression(featuresCol="features", labelCol="label", loss="huber",
-                         regParam=reg_param, elasticNetParam=0.0, maxIter=100, tol=1e-6)]).fit(train)
+                         regParam=reg_param, elasticNetParam=0.0, maxIter=MAX_ITERATIONS,
+                         tol=1e-6)]).fit(train)
     scored = model.transform(score)
     return scored.select("airline_icao", "flight_number", "scheduled_departure",
                          F.col("prediction").alias("predicted_delay_min"))
