@@ -90,47 +90,82 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     return ranks.select(F.col("id"), (F.col("r") / F.lit(total)).alias("pagerank"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+LABEL_ROUNDS_PER_BATCH = 4
+
+
+def _changed(updated: DataFrame, previous: DataFrame, value: str) -> bool:
+    """Did any vertex appear or change its ``value`` between two states?"""
+    old = previous.withColumnRenamed(value, "_old")
+    return (updated.join(old, "id", "left")
+                   .where(F.col("_old").isNull() | (F.col(value) != F.col("_old")))
+                   .limit(1).count() > 0)
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
+                         rounds_per_batch: int = LABEL_ROUNDS_PER_BATCH) -> DataFrame:
     """Label every vertex with the smallest id of its undirected component.
 
     Minimum-label propagation: each round a vertex takes the smallest label
-    among itself and its neighbours; rounds stop when no label changes.
+    among itself and its neighbours (a self-loop per vertex carries its own
+    label, so every round is one join and one aggregation).  Labels only
+    decrease, so extra rounds after convergence change nothing; rounds run in
+    batches between materialisations and stop after a batch that changes no
+    label.
     """
-    both = (edges.select("src", "dst")
-                 .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                 .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
+    links = (edges.select("src", "dst")
+                  .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                  .unionByName(vertices.select(F.col("id").alias("src"), F.col("id").alias("dst")))
+                  .distinct().checkpoint(eager=True))
     rounds = _Rounds()
     labels = rounds.keep(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                       .select(F.col("dst").alias("id"), "label"))
-        updated = rounds.keep(labels.unionByName(offered).groupBy("id")
-                                    .agg(F.min("label").alias("label")))
-        moved = (updated.join(labels.withColumnRenamed("label", "_old"), "id")
-                        .where(F.col("label") != F.col("_old")).limit(1).count())
+    done = 0
+    while done < max_rounds:
+        state = labels
+        for _ in range(rounds_per_batch):
+            state = (links.join(state.withColumnRenamed("id", "src"), "src")
+                          .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
+        done += rounds_per_batch
+        updated = rounds.keep(state)
+        moved = _changed(updated, labels, "label")
         labels.unpersist()
         labels = updated
-        if moved == 0:
+        if not moved:
             break
     return labels
 
 
-def bfs_hops(vertices: DataFrame, edges: DataFrame, source: str, max_rounds: int = 100_000) -> DataFrame:
-    """Fewest directed edges from ``source`` to every reachable vertex."""
-    links = edges.select("src", "dst").distinct().checkpoint(eager=True)
+HOP_ROUNDS_PER_BATCH = 4
+
+
+def bfs_hops(vertices: DataFrame, edges: DataFrame, source: str, max_rounds: int = 100_000,
+             rounds_per_batch: int = HOP_ROUNDS_PER_BATCH) -> DataFrame:
+    """Fewest directed edges from ``source`` to every reachable vertex.
+
+    Each round relaxes every edge once: a vertex's distance becomes the
+    smallest of its own (a zero-length self-loop) and its predecessors' plus
+    one.  Distances only shrink and the reached set only grows, so rounds run
+    in batches between materialisations and stop after a batch that changes
+    nothing.
+    """
+    links = (edges.select("src", "dst", F.lit(1).alias("w")).distinct()
+                  .unionByName(vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"),
+                                               F.lit(0).alias("w")))
+                  .checkpoint(eager=True))
     rounds = _Rounds()
     spark = vertices.sparkSession
     visited = rounds.keep(spark.createDataFrame([(source, 0)], "id string, hops int"))
-    for step in range(1, max_rounds + 1):
-        frontier = visited.where(F.col("hops") == step - 1).select(F.col("id").alias("src"))
-        reached = (links.join(frontier, "src")
-                        .select(F.col("dst").alias("id")).distinct()
-                        .join(visited.select("id"), "id", "left_anti")
-                        .select("id", F.lit(step).alias("hops")))
-        grown = rounds.keep(visited.unionByName(reached))
-        added = grown.where(F.col("hops") == step).limit(1).count()
+    done = 0
+    while done < max_rounds:
+        state = visited
+        for _ in range(rounds_per_batch):
+            state = (links.join(state.withColumnRenamed("id", "src"), "src")
+                          .groupBy(F.col("dst").alias("id"))
+                          .agg(F.min(F.col("hops") + F.col("w")).cast("int").alias("hops")))
+        done += rounds_per_batch
+        grown = rounds.keep(state)
+        moved = _changed(grown, visited, "hops")
         visited.unpersist()
         visited = grown
-        if added == 0:
+        if not moved:
             break
     return visited
