@@ -264,3 +264,56 @@ def airport_delay_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def justification_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return justification_breakdown(T.flights(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- network and punctuality trends
+
+
+def route_punctuality(flights: DataFrame, threshold: int = ON_TIME_MINUTES) -> DataFrame:
+    """Per directed route and quarter: flown flights and on-time departure and arrival shares.
+
+    Uses the latest version of each flown flight with both ends known.  A
+    departure (arrival) is on time when it happened at most ``threshold``
+    minutes after its schedule; flights without the actual time are left out
+    of that share's denominator, and a share with no measured flight is null.
+    """
+    rows = (flown(flights, ["origin_icao", "dest_icao", "departed_at", "scheduled_arrival", "arrived_at"])
+            .where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull())
+            .select("origin_icao", "dest_icao",
+                    F.trunc(F.to_date("scheduled_departure"), "quarter").alias("quarter"),
+                    minutes_between(F.col("scheduled_departure"), F.col("departed_at")).alias("dep_delay"),
+                    minutes_between(F.col("scheduled_arrival"), F.col("arrived_at")).alias("arr_delay")))
+    return (rows.groupBy("origin_icao", "dest_icao", "quarter")
+                .agg(_count().alias("flights"),
+                     F.count("dep_delay").alias("departures_measured"),
+                     _count(F.col("dep_delay") <= threshold).alias("on_time_departures"),
+                     F.count("arr_delay").alias("arrivals_measured"),
+                     _count(F.col("arr_delay") <= threshold).alias("on_time_arrivals"))
+                .withColumn("departure_on_time_share",
+                            F.try_divide(F.col("on_time_departures"), F.col("departures_measured")))
+                .withColumn("arrival_on_time_share",
+                            F.try_divide(F.col("on_time_arrivals"), F.col("arrivals_measured"))))
+
+
+def airline_route_lifetimes(flights: DataFrame) -> DataFrame:
+    """Per airline and directed route: first and last month flown and the months in between flown.
+
+    Routes whose last month is recent and first month late show network
+    growth; an early last month shows a route that was dropped.
+    """
+    months = (flown(flights, ["origin_icao", "dest_icao"])
+              .where(F.col("origin_icao").isNotNull() & F.col("dest_icao").isNotNull())
+              .groupBy("airline_icao", "origin_icao", "dest_icao",
+                       month_start(F.col("scheduled_departure")).alias("month"))
+              .agg(_count().alias("n")))
+    return (months.groupBy("airline_icao", "origin_icao", "dest_icao")
+                  .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+                       _count().alias("months_flown"), F.sum("n").alias("flights")))
+
+
+def route_punctuality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route_punctuality(T.flights(spark, tables_dir))
+
+
+def airline_route_lifetimes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return airline_route_lifetimes(T.flights(spark, tables_dir))

@@ -35,6 +35,8 @@ JOBS = {
     "block_time_stats": analytics.block_time_stats_job,
     "airport_delay_summary": analytics.airport_delay_summary_job,
     "justification_breakdown": analytics.justification_breakdown_job,
+    "route_punctuality": analytics.route_punctuality_job,
+    "airline_route_lifetimes": analytics.airline_route_lifetimes_job,
 }
 
 
