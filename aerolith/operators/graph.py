@@ -17,6 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 8
+VERTICES_PER_PARTITION = 200_000
+
+
+def round_partitions(spark, vertex_count: int) -> int:
+    """Shuffle partitions for one round: one slice per available core, more only for
+    very large vertex states, never more than the session's setting."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(spark.sparkContext.defaultParallelism, -(-vertex_count // VERTICES_PER_PARTITION))
+    return max(1, min(configured, wanted))
 
 
 class _Rounds:
@@ -64,6 +73,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                         .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
                         .checkpoint(eager=True))
     everyone = vertices.select(F.col("id").alias("dst"), F.lit(0.0).alias("s"))
+    parts = round_partitions(vertices.sparkSession, n)
     teleport = (1.0 - damping) / n
     shrink = damping ** rounds_per_batch / (1.0 - damping ** rounds_per_batch)
     floor = (1.0 - damping) / n
@@ -75,7 +85,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         for _ in range(rounds_per_batch):
             contrib = (transitions.join(state.withColumnRenamed("id", "src"), "src")
                                   .select("dst", (F.col("p") * F.col("r")).alias("s")))
-            state = (contrib.unionByName(everyone).groupBy("dst")
+            state = (contrib.unionByName(everyone).repartition(parts, "dst").groupBy("dst")
                             .agg((F.lit(teleport) + F.lit(damping) * F.sum("s")).alias("r"))
                             .withColumnRenamed("dst", "id"))
         done += rounds_per_batch
@@ -116,6 +126,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                   .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                   .unionByName(vertices.select(F.col("id").alias("src"), F.col("id").alias("dst")))
                   .distinct().checkpoint(eager=True))
+    parts = round_partitions(vertices.sparkSession, vertices.count())
     rounds = _Rounds()
     labels = rounds.keep(vertices.select("id", F.col("id").alias("label")))
     done = 0
@@ -123,6 +134,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         state = labels
         for _ in range(rounds_per_batch):
             state = (links.join(state.withColumnRenamed("id", "src"), "src")
+                          .repartition(parts, "dst")
                           .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
         done += rounds_per_batch
         updated = rounds.keep(state)
@@ -153,12 +165,14 @@ def bfs_hops(vertices: DataFrame, edges: DataFrame, source: str, max_rounds: int
                   .checkpoint(eager=True))
     rounds = _Rounds()
     spark = vertices.sparkSession
+    parts = round_partitions(spark, vertices.count())
     visited = rounds.keep(spark.createDataFrame([(source, 0)], "id string, hops int"))
     done = 0
     while done < max_rounds:
         state = visited
         for _ in range(rounds_per_batch):
             state = (links.join(state.withColumnRenamed("id", "src"), "src")
+                          .repartition(parts, "dst")
                           .groupBy(F.col("dst").alias("id"))
                           .agg(F.min(F.col("hops") + F.col("w")).cast("int").alias("hops")))
         done += rounds_per_batch

@@ -73,6 +73,11 @@ def _encoder_stages() -> list:
 KEY_COLUMNS = ["airline_icao", "flight_number", "scheduled_departure"]
 
 
+def _moment(when: dt.datetime):
+    """A zone-free timestamp literal (independent of the session time zone)."""
+    return F.lit(when.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def _split(examples: DataFrame, score_from: dt.datetime, score_until: dt.datetime):
     """Training and scoring rows from one materialised feature table.
 
@@ -84,10 +89,10 @@ def _split(examples: DataFrame, score_from: dt.datetime, score_until: dt.datetim
     dep = F.col("scheduled_departure")
     examples = (schedule_features(examples)
                 .select(*dict.fromkeys(KEY_COLUMNS + CATEGORICAL + NUMERIC + ["label"]))
-                .where(dep < F.lit(score_until))
+                .where(dep < _moment(score_until))
                 .checkpoint(eager=True))
-    train = examples.where(dep < F.lit(score_from))
-    score = examples.where((dep >= F.lit(score_from)) & (dep < F.lit(score_until)))
+    train = examples.where(dep < _moment(score_from))
+    score = examples.where((dep >= _moment(score_from)) & (dep < _moment(score_until)))
     return train, score
 
 
