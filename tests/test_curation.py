@@ -2,7 +2,7 @@
 
 import pytest
 
-from aerolith.plans import analytics, coverage, flights, reference_sql, registry
+from aerolith.plans import analytics, coverage, flights, sql_statement, registry
 from tests.helpers import assert_same_rows, data_dir, duckdb_result
 
 JOBS = {
@@ -42,6 +42,6 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_sql_statement(spark, name, scale):
     folder = data_dir(scale)
-    assert_same_rows(JOBS[name](spark, folder), duckdb_result(folder, reference_sql(name)))
+    assert_same_rows(JOBS[name](spark, folder), duckdb_result(folder, sql_statement(name)))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolith.functions import classify
-from aerolith.plans import dimensions, reference_sql
+from aerolith.plans import dimensions, sql_statement
 from tests.helpers import assert_same_rows, data_dir, duckdb_result
 
 JOBS = {
@@ -20,9 +20,9 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_sql_statement(spark, name, scale):
     folder = data_dir(scale)
-    assert_same_rows(JOBS[name](spark, folder), duckdb_result(folder, reference_sql(name)))
+    assert_same_rows(JOBS[name](spark, folder), duckdb_result(folder, sql_statement(name)))
 
 
 def test_split_codes_edge_cases(spark):
