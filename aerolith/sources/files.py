@@ -52,12 +52,6 @@ def move_files(spark: SparkSession, paths: list[str], target_folder: str) -> lis
     return moved
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a scratch folder this process created itself."""
-    fs, path = _fs(spark, folder)
-    fs.delete(path, True)
-
-
 def file_name(path: str) -> str:
     return posixpath.basename(path.rstrip("/"))
 
