@@ -16,6 +16,7 @@ from aerolith import tables as T
 from aerolith.operators.versioning import change_runs
 from aerolith.plans.dimensions import HISTORY_ATTRIBUTES, with_codes
 from aerolith.plans.flights import UPSERT_VALUES, complete_key
+from aerolith.session import checkpoint_root
 from aerolith.sources.files import list_dirs
 
 BATCH_COLUMN = "batch_id"
@@ -137,15 +138,20 @@ def first_copies(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- upsert by flight key
 
 
+COMPACT_EVERY = 8
+
+
 def merge_flight_batches(flights: DataFrame, changes_dir: str, quarantine_dir: str,
-                         checkpoint_dir: str) -> StreamingQuery:
+                         checkpoint_dir: str, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Merge each batch into the curated flight table by flight key.
 
     A batch is reduced to the newest row per key (stream order: landing time,
     file, position) with its record count and stored as that batch's change
-    set; rows with an incomplete key go to quarantine.  Both are keyed by
-    batch id, so replaying a batch changes nothing.  ``curated_flights``
-    merges the change sets: the newest row per key wins and counts add up.
+    set; rows with an incomplete key go to quarantine.  Every
+    ``compact_every`` batches the change sets are folded into a snapshot of
+    the merged table, so reading it never has to go back further than the
+    last snapshot.  Everything is keyed by batch id, so replaying a batch
+    rewrites the same files and changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -158,19 +164,57 @@ def merge_flight_batches(flights: DataFrame, changes_dir: str, quarantine_dir: s
         _overwrite_batch(changes, changes_dir, batch_id)
         _overwrite_batch(batch.where(~complete_key(batch)), quarantine_dir, batch_id)
         batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            # The snapshot is built from files this query wrote before; cut that
+            # dependency before writing into the same folder tree.
+            checkpoint_root(spark)
+            merged = _merged_changes(spark, changes_dir, batch_id).checkpoint(eager=True)
+            _overwrite_batch(merged, _snapshots(changes_dir), batch_id)
 
     return _start(flights, write, checkpoint_dir, output_mode="append")
 
 
+def _snapshots(changes_dir: str) -> str:
+    return f"{changes_dir}_snapshots"
+
+
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    ids = []
+    for path in list_dirs(spark, folder):
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith(f"{BATCH_COLUMN}="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _merged_changes(spark: SparkSession, changes_dir: str, up_to: int | None = None) -> DataFrame:
+    """Change sets (and the newest snapshot below them) merged: newest row per key, counts summed.
+
+    The result keeps the ``_order`` of each key's newest row, so it can be
+    merged again with later change sets.
+    """
+    snapshots = [b for b in _batch_ids(spark, _snapshots(changes_dir)) if up_to is None or b < up_to]
+    base = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(_snapshots(changes_dir))
+                          .where(F.col(BATCH_COLUMN) == base).drop(BATCH_COLUMN))
+    changes = spark.read.parquet(changes_dir).where(F.col(BATCH_COLUMN) > base)
+    if up_to is not None:
+        changes = changes.where(F.col(BATCH_COLUMN) <= up_to)
+    parts.append(changes.drop(BATCH_COLUMN))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = F.max_by(F.struct(*[F.col(c) for c in UPSERT_VALUES]), F.col("_order"))
+    return (rows.groupBy(*T.FLIGHT_KEY)
+                .agg(newest.alias("_v"), F.max("_order").alias("_order"),
+                     F.sum("records").alias("records"))
+                .select(*T.FLIGHT_KEY, "_v.*", "_order", "records"))
+
+
 def curated_flights(spark: SparkSession, changes_dir: str) -> DataFrame:
     """The merged flight table: newest version per key, records summed over batches."""
-    changes = spark.read.parquet(changes_dir)
-    merged = (changes.groupBy(*T.FLIGHT_KEY)
-                     .agg(F.max_by(F.struct(*[F.col(c) for c in UPSERT_VALUES]),
-                                   F.struct(F.col("_order"), F.col(BATCH_COLUMN))).alias("_v"),
-                          F.sum("records").alias("records")))
-    return merged.select(*T.FLIGHT_KEY, *[F.col(f"_v.{c}").alias(c) for c in UPSERT_VALUES],
-                         "records")
+    return _merged_changes(spark, changes_dir).select(*T.FLIGHT_KEY, *UPSERT_VALUES, "records")
 
 
 # ---------------------------------------------------------------- registry history
@@ -225,6 +269,7 @@ def keep_registry_history(registry: DataFrame, history_dir: str, checkpoint_dir:
                             .where(F.col(BATCH_COLUMN) == max(previous)).drop(BATCH_COLUMN))
         # The merge reads the previous snapshot from the same table it writes
         # to; checkpointing it first cuts that dependency before the write.
+        checkpoint_root(spark)
         merged = merge_registry_batch(history, batch).checkpoint(eager=True)
         _overwrite_batch(merged, history_dir, batch_id)
 
