@@ -57,10 +57,18 @@ def _accent_folding() -> tuple[str, str]:
     return "".join(source), "".join(target)
 
 
+_ASCII_ONLY = r"^[\x00-\x7F]*\z"
+
+
 def strip_accents(col: Column) -> Column:
-    """Canonical decomposition with combining marks removed ('NÃO' -> 'NAO')."""
+    """Canonical decomposition with combining marks removed ('NÃO' -> 'NAO').
+
+    Plain ASCII text has nothing to fold and is passed through unchanged,
+    which skips the per-character translation for most values.
+    """
     source, target = _accent_folding()
-    return F.regexp_replace(F.translate(col, source, target), _COMBINING_MARKS, "")
+    folded = F.regexp_replace(F.translate(col, source, target), _COMBINING_MARKS, "")
+    return F.when(col.rlike(_ASCII_ONLY), col).otherwise(folded)
 
 
 def normalise_status(col: Column) -> Column:

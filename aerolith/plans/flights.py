@@ -232,9 +232,9 @@ def flight_rule_reasons(flights: DataFrame) -> Column:
 def flight_validation(flights: DataFrame) -> DataFrame:
     """Quarantine: one row per record position breaking at least one rule."""
     checked = flights.select("landing_file", "file_row", flight_rule_reasons(flights).alias("reasons"))
-    return (checked.where(F.size("reasons") > 0)
-                   .groupBy("landing_file", "file_row")
-                   .agg(F.first("reasons").alias("reasons")))
+    # Rows sharing a file and position are copies, so they break the same
+    # rules: a hash-based distinct collapses them without sorting.
+    return checked.where(F.size("reasons") > 0).distinct()
 
 
 def clean_flights(flights: DataFrame) -> DataFrame:
