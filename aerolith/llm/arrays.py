@@ -29,10 +29,11 @@ def scrambled(x: np.ndarray) -> np.ndarray:
 BYTE_CODES = scrambled(np.arange(1, 257, dtype=np.uint64) * np.uint64(MULTIPLIER))
 
 
-def text_slices(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.ChunkedArray | pa.Array,
+                size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into (first row, bytes, offsets) slices; null texts are empty.
 
-    A slice holds whole texts, so one longer than ``SLICE_BYTES`` makes a slice of its own.
+    A slice holds whole texts, so one longer than ``size`` makes a slice of its own.
     """
     first = 0
     for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
@@ -48,7 +49,7 @@ def text_slices(column: pa.ChunkedArray | pa.Array) -> Iterator[tuple[int, np.nd
         body = np.frombuffer(buffers[2], np.uint8) if buffers[2] else np.zeros(0, np.uint8)
         row = 0
         while row < len(data):
-            end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
             end = min(max(end, row + 1), len(data))
             yield first + row, body[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
             row = end
