@@ -36,11 +36,11 @@ def in_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
     return docs.select(dealt.alias("block"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), blocks
 
 
-def bucket_edges(sorted_keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets that sorted keys fall into, and where each one's range begins and the last ends."""
+def bucket_edges(sorted_keys: np.ndarray, buckets: int, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that sorted keys of so many bits fall into; where each one's range begins, and the last ends."""
     if not len(sorted_keys):
         return np.zeros(0, np.int64), np.zeros(1, np.int64)
-    owner = (((sorted_keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+    owner = (((sorted_keys >> np.uint64(bits - 32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
     return owner[first], np.append(first, len(owner))
 

@@ -33,8 +33,7 @@ RANGES = ArrayType(StructType().add("start", "integer").add("end", "integer"))
 UNIT_WINDOWS = 32  # one bit each in a 32-bit mask
 _ASK = "bucket int, block int, anchors binary"
 _SHARED = "block int, bucket int, shared binary"
-_UNITS = ("bucket int, block int, anchor binary, key binary, doc binary, run binary, "
-          "several binary, body binary")
+_UNITS = "bucket int, block int, key binary, doc binary, run binary, several binary, body binary"
 _OWNED = "block int, key binary, mask binary"
 
 
@@ -42,7 +41,7 @@ _OWNED = "block int, key binary, mask binary"
 class Units:
     """Runs of neighbouring windows with one anchor."""
 
-    anchor: np.ndarray
+    anchor: np.ndarray  # 48 bits
     key: np.ndarray    # fingerprint of all items that the windows cover
     doc: np.ndarray    # position of the document in its slice
     start: np.ndarray  # first item of the first window
@@ -84,7 +83,7 @@ def window_units(spans: Spans, offsets: np.ndarray, window: int, seed: int) -> U
     within = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
     first = np.flatnonzero(within % UNIT_WINDOWS == 0)
     start, run = at[first], np.diff(np.append(first, len(at)))
-    return Units(scrambled(value[first]), spans.of(start, start + run + window - 1),
+    return Units(scrambled(value[first]) >> np.uint64(16), spans.of(start, start + run + window - 1),
                  np.searchsorted(offsets, start, "right") - 1, start, run)
 
 
@@ -120,6 +119,19 @@ def _distinct_anchors(anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return anchors[first] | several.astype(np.uint64)
 
 
+def _short(anchors: np.ndarray) -> bytes:
+    """Anchors in six bytes each.  They only choose candidates, so a rare clash costs work, not results."""
+    return np.ascontiguousarray(anchors.view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def _anchors(column: pa.ChunkedArray) -> np.ndarray:
+    """The anchors that ``_short`` has written."""
+    data = joined(column, np.uint8).reshape(-1, 6)
+    full = np.zeros((len(data), 8), np.uint8)
+    full[:, :6] = data
+    return full.view(np.uint64).ravel()
+
+
 def _concatenated(parts: list[np.ndarray], dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
@@ -139,15 +151,15 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, method: Method,
             anchors.append(units.anchor)
             ids.append(numbers[units.doc])
         distinct = _distinct_anchors(_concatenated(anchors, np.uint64), _concatenated(ids, np.int64))
-        bucket, edge = bucket_edges(distinct, blocks)
+        bucket, edge = bucket_edges(distinct, blocks, bits=48)
         return pa.table({
             "bucket": pa.array(bucket.astype(np.int32)),
             "block": pa.array(np.full(len(bucket), table["block"][0].as_py(), np.int32)),
-            "anchors": pa.array([distinct[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:])], pa.binary())})
+            "anchors": pa.array([_short(distinct[a:b]) for a, b in zip(edge[:-1], edge[1:])], pa.binary())})
 
     def share(table: pa.Table) -> pa.Table:
-        sizes = np.array([len(x) // 8 for x in table["anchors"].to_pylist()])
-        anchors = joined(table["anchors"], np.uint64)
+        sizes = np.array([len(x) // 6 for x in table["anchors"].to_pylist()])
+        anchors = _anchors(table["anchors"])
         plain = anchors & ~np.uint64(1)
         order = np.argsort(plain)
         sorted_plain = plain[order]
@@ -159,11 +171,11 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, method: Method,
         edge = np.append(0, np.cumsum(sizes))
         return pa.table({
             "block": table["block"], "bucket": table["bucket"],
-            "shared": pa.array([anchors[a:b][shared[a:b]].tobytes() for a, b in zip(edge[:-1], edge[1:])],
+            "shared": pa.array([_short(anchors[a:b][shared[a:b]]) for a, b in zip(edge[:-1], edge[1:])],
                                pa.binary())})
 
     def send(left: pa.Table, right: pa.Table) -> pa.Table:
-        known = np.sort(joined(right["shared"], np.uint64) & ~np.uint64(1))
+        known = np.sort(_anchors(right["shared"]) & ~np.uint64(1))
         found: dict[str, list] = {name: [] for name in ("anchor", "key", "doc", "run", "body", "size")}
         for numbers, body, _, spans, _, units in _slices(left, doc_id, text, method) if len(known) else ():
             plain = units.anchor & ~np.uint64(1)
@@ -196,7 +208,7 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, method: Method,
         size = parts["size"][pick]
         content = parts["body"][ragged(begin[pick], size)]
         until = np.append(0, np.cumsum(size))
-        bucket, edge = bucket_edges(parts["anchor"][pick], blocks)
+        bucket, edge = bucket_edges(parts["anchor"][pick], blocks, bits=48)
         cuts = list(zip(edge[:-1], edge[1:]))
         block = left["block"][0].as_py()
 
@@ -205,16 +217,16 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, method: Method,
 
         return pa.table({
             "bucket": pa.array(bucket.astype(np.int32)), "block": pa.array([block] * len(bucket), pa.int32()),
-            "anchor": column(parts["anchor"][pick]), "key": column(parts["key"][pick]),
+            "key": column(parts["key"][pick]),
             "doc": column(doc[pick]), "run": column(parts["run"][pick]), "several": column(several),
             "body": pa.array([content[until[a]:until[b]].tobytes() for a, b in cuts], pa.binary())})
 
     def settle(table: pa.Table) -> pa.Table:
         units = {name: joined(table[name], dtype) for name, dtype in (
-            ("anchor", np.uint64), ("key", np.uint64), ("doc", np.int64), ("run", np.uint8), ("several", bool))}
+            ("key", np.uint64), ("doc", np.int64), ("run", np.uint8), ("several", bool))}
         sizes = np.array([len(x) for x in table["run"].to_pylist()])
-        order = np.lexsort((units["doc"], units["key"], units["anchor"]))
-        first = _first_of_runs(units["anchor"][order], units["key"][order])
+        order = np.lexsort((units["doc"], units["key"]))
+        first = _first_of_runs(units["key"][order])
         pick = order[first]
         kind = np.empty(len(order), np.int64)
         kind[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))

@@ -109,7 +109,7 @@ class SortedSuffixes:
     body_type = np.uint8
 
     def __init__(self, window: int, whole_characters: bool):
-        self.window, self.seed, self.whole_characters = window, window // 2, whole_characters
+        self.window, self.seed, self.whole_characters = window, window * 2 // 5, whole_characters
 
     def items(self, text, offsets):
         return BYTE_CODES[text], offsets
