@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 from .arrays import BYTE_CODES, Spans, scrambled, text_slices, words
 
 PHRASE = 5
-# Largest accepted share of a text's characters inside repeated phrases of so many words,
-# as in published rules for web text; the last is for characters in repeated lines.
+# Largest accepted share of a text's characters inside phrases of so many words that have come
+# before, as in published rules for web text; the last is for characters in repeated lines.  A
+# phrase's first occurrence does not count, so that one quoted line does not condemn a short text.
 PHRASE_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 LINE_LIMIT = 0.20
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
@@ -46,6 +47,14 @@ def _per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def _covered(at: np.ndarray, size: int, count: int) -> np.ndarray:
+    """Which of ``count`` words lie in the phrases of ``size`` words that start at ``at``."""
+    change = np.zeros(count + size + 1, np.int64)
+    change[at] += 1
+    change[at + size] -= 1
+    return np.cumsum(change)[:count] > 0
+
+
 def measure(text: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """Counts and repeated shares of every text of a slice."""
     spans = Spans(BYTE_CODES[text])
@@ -62,15 +71,12 @@ def measure(text: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     for size in PHRASE_LIMITS:
         # A longer phrase can only recur where the shorter one at its start does.
         at = at[at + size <= of_words[1:][owner[at]]]
-        again, _ = _recurring(phrases.of(at, at + size) ^ scrambled(owner[at].astype(np.uint64)))
-        at = at[again]
-        change = np.zeros(len(start) + size + 1, np.int64)
-        change[at] += 1
-        change[at + size] -= 1
-        covered = np.cumsum(change)[:len(start)] > 0
+        again, before = _recurring(phrases.of(at, at + size) ^ scrambled(owner[at].astype(np.uint64)))
         if size == PHRASE:
-            result["n_repeat_words"] = _per_text(covered, of_words)
-        result[f"repeated_{size}_words"] = _per_text(np.where(covered, chars, 0), of_words) / every
+            result["n_repeat_words"] = _per_text(_covered(at[again], size, len(start)), of_words)
+        repeats = _covered(at[before], size, len(start))
+        result[f"repeated_{size}_words"] = _per_text(np.where(repeats, chars, 0), of_words) / every
+        at = at[again]
 
     breaks = np.flatnonzero(text == 10)
     line_start = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
@@ -95,8 +101,8 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Adds ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines``
     (lines equal to an earlier one), ``n_repeat_words`` (words in phrases of five that occur
-    again), the share of characters in repeated phrases of 5 to 10 words and in repeated
-    lines, ``base_failed`` (too short, or over a fifth of the words repeat) and ``kept``
+    again), the share of characters in phrases of 5 to 10 words and in lines that have come
+    before, ``base_failed`` (too short, or over a fifth of the words repeat) and ``kept``
     (nothing fails).  Input columns of those names are replaced.  A null or empty text has no
     words and is not kept.  An empty table gives an empty result.
     """

@@ -25,7 +25,8 @@ def expected(text):
         windows = [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
         count = Counter(windows)
         covered[size] = {i + j for i, w in enumerate(windows) if count[w] > 1 for j in range(size)}
-        shares.append(sum(len(words[i]) for i in covered[size]) / max(chars, 1))
+        later = {i + j for i, w in enumerate(windows) if w in windows[:i] for j in range(size)} if covered[size] else ()
+        shares.append(sum(len(words[i]) for i in later) / max(chars, 1))
     repeat = len(covered[5])
     failed = len(words) < 10 or 100 * repeat > 20 * len(words)
     kept = not failed and line_chars / max(chars, 1) <= 0.2 and all(
