@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
-BLOCKS_PER_PARTITION = 2
+BLOCKS_PER_PARTITION = 1
 
 
 def in_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:

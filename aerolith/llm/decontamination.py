@@ -22,41 +22,44 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "o
          "s", "sec", "min", "h", "hr", "hours", "minutes", "seconds", "days", "weeks", "months", "years",
          "meters", "metres", "kilometers", "miles", "feet", "inches", "grams", "kilograms", "pounds", "liters", "litres",
          "dollars", "euros", "cents", "percent", "degrees", "mph"]
+# Control characters but white space and the marks below, ASCII punctuation, and that of other scripts, as ranges.
+PUNCTUATION = (r"\x00\x03-\x08\x0E-\x1F!-/:-@\[-`{-~\u0080-\u009F\u00A1-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF"
+               r"\u00D7\u00F7\u2010-\u205E\u3001-\u3003\u3008-\u3011")
 # Marks in front of words that are placeholders; like digits they sort before all letters.
 _NAME, _UNIT = "\x01", "\x02"
 
 
 def marked_words(text: Column) -> Column:
     """Words in lower case without punctuation; names and units carry a mark in front."""
-    plain = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", _NAME)
-    plain = F.regexp_replace(plain, rf"(?<=[0-9] )(?=(?:{'|'.join(UNITS)})\b)", _UNIT)
-    plain = F.regexp_replace(F.lower(plain), r"[^\p{L}\p{M}\p{N}\s\x01\x02]+", "")
-    return F.filter(F.split(plain, r"\s+"), lambda word: word != "")
+    # Both patterns begin with the space itself: other characters are passed over at little cost.
+    plain = F.regexp_replace(text, r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )", " " + _NAME)
+    plain = F.regexp_replace(plain, rf" (?<=[0-9] )(?=(?:{'|'.join(UNITS)})\b)", " " + _UNIT)
+    plain = F.regexp_replace(F.lower(plain), f"[{PUNCTUATION}]+", "")
+    return F.filter(F.split(plain, r"[ \n\t\r\x0B\f\u00A0]"), lambda word: word != "")
 
 
-def template_windows(rows: DataFrame, text: str, size: int) -> DataFrame:
-    """Every window of template words: its ``hash`` and place ``_at`` in ``_marked``, beside the other columns.
+def template_windows(texts: DataFrame, words: str, size: int) -> DataFrame:
+    """The ``hash`` of every window of ``size`` template words and its place ``at``, beside the other columns.
 
     Hashes of 1, 2, 4 ... words are built from pairs of neighbours, so the work for a word
-    does not grow with the size of the window.
+    does not grow with the size of the window.  ``words`` is dropped: it would be copied for
+    every window.
     """
-    others = [c for c in rows.columns if c != text]
-
     def template(word: Column) -> Column:
         return F.when(word >= ":", word).when(word >= "0", "0").otherwise(F.substring(word, 1, 1))
 
-    step = rows.select(*others, marked_words(F.col(text)).alias("_marked"))
-    step = step.select(*others, "_marked", F.transform("_marked", lambda w: F.xxhash64(template(w))).alias("_hashes"))
+    others = [c for c in texts.columns if c != words]
+    step = texts.select(*others, F.transform(words, lambda w: F.xxhash64(template(w))).alias("_hashes"))
     width = 1
     while width < size:
         by = min(width, size - width)
         count = F.greatest(F.size("_hashes") - by, F.lit(0))
-        step = step.select(*others, "_marked", F.zip_with(
+        step = step.select(*others, F.zip_with(
             F.slice("_hashes", F.lit(1), count), F.slice("_hashes", F.lit(by + 1), count),
             lambda a, b: F.xxhash64(a, b)).alias("_hashes"))
         width += by
     # An outer explode: for an inner one Spark would compute the hashes once more, to look for empty arrays.
-    return step.select(*others, "_marked", F.posexplode_outer("_hashes").alias("_at", "hash"))
+    return step.select(*others, F.posexplode_outer("_hashes").alias("at", "hash"))
 
 
 def _slot_use(words: Column) -> Column:
@@ -75,19 +78,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     placeholders.  Null or empty texts, and texts and items shorter than ``window`` words, match
     nothing.
     """
-    words = F.slice("_marked", F.col("_at") + 1, window)
-    literals = F.size(F.filter("words", lambda word: word >= ":"))
-    items = (template_windows(benchmark.select(F.col(item_id).alias("_item"), F.col(item_text).alias("_text")), "_text", window)
-             .select("_item", "hash", words.alias("words")).where(literals >= MIN_LITERALS)
-             .groupBy("hash", _slot_use(F.col("words")).alias("use")).agg(F.min("_item").alias("_item")))
+    def cut(words: str, at: Column) -> Column:
+        return F.slice(words, at + 1, window)
+
+    questions = benchmark.select(F.col(item_id).alias("item_id"), marked_words(F.col(item_text)).alias("words"))
+    items = (template_windows(questions.select("item_id", "words", F.col("words").alias("all")), "words", window)
+             .where("hash is not null").select("item_id", "hash", cut("all", F.col("at")).alias("words"))
+             .where(F.size(F.filter("words", lambda word: word >= ":")) >= MIN_LITERALS)
+             .groupBy("hash", _slot_use(F.col("words")).alias("use")).agg(F.min("item_id").alias("item_id")))
+    hashes = items.select("hash").distinct()
     if items.count() <= BROADCAST_WINDOWS:
-        items = F.broadcast(items)
+        items, hashes = F.broadcast(items), F.broadcast(hashes)
+    # A leak is a matter of the text alone, so equal texts are looked at once.
+    key = F.md5(F.col(text).cast("binary")).alias("_key")
+    texts = docs.select(key, F.col(text).alias("text"))
+    hits = (template_windows(texts.select("_key", marked_words(F.col("text")).alias("words")), "words", window)
+            .join(hashes, "hash")
+            .groupBy("_key").agg(F.collect_set(F.struct("at", "hash")).alias("hits")))
+    leaks = (texts.join(hits, "_key").select("_key", "hits", marked_words(F.col("text")).alias("words"))
+             .select("_key", F.explode(F.transform("hits", lambda hit: F.struct(
+                 hit["at"].alias("at"), hit["hash"].alias("hash"), cut("words", hit["at"]).alias("words")))).alias("hit"))
+             .select("_key", "hit.*").withColumn("use", _slot_use(F.col("words")))
+             .join(items, ["hash", "use"])
+             .groupBy("_key").agg(F.min("item_id").alias("item_id"), F.countDistinct("at").alias("n_windows")))
     names = [c for c in docs.columns if c not in (text, "item_id", "n_windows")]
-    row = F.struct(F.monotonically_increasing_id().alias("at"), *names).alias("row")
-    found = template_windows(docs.select(row, F.col(text).alias("_text")), "_text", window).join(items, "hash")
-    return (found.where(_slot_use(words) == F.col("use"))
-                 .groupBy("row").agg(F.min("_item").alias("item_id"), F.countDistinct("_at").alias("n_windows"))
-                 .select(*[F.col("row").getField(c).alias(c) for c in names], "item_id", "n_windows"))
+    return docs.select(key, *names).join(leaks, "_key").select(*names, "item_id", "n_windows")
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
