@@ -17,15 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 8
-VERTICES_PER_PARTITION = 200_000
-
-
-def round_partitions(spark, vertex_count: int) -> int:
-    """Shuffle partitions for one round: one slice per available core, more only for
-    very large vertex states, never more than the session's setting."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(spark.sparkContext.defaultParallelism, -(-vertex_count // VERTICES_PER_PARTITION))
-    return max(1, min(configured, wanted))
 
 
 class _Rounds:
@@ -48,7 +39,7 @@ PAGERANK_ROUNDS_PER_BATCH = 8
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             relative_error: float = 1e-6, max_rounds: int = 2000,
+             relative_error: float = 1e-6,
              rounds_per_batch: int = PAGERANK_ROUNDS_PER_BATCH) -> DataFrame:
     """PageRank over weighted directed edges, with uniform teleport and dangling mass.
 
@@ -73,22 +64,19 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                         .select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
                         .checkpoint(eager=True))
     everyone = vertices.select(F.col("id").alias("dst"), F.lit(0.0).alias("s"))
-    parts = round_partitions(vertices.sparkSession, n)
     teleport = (1.0 - damping) / n
     shrink = damping ** rounds_per_batch / (1.0 - damping ** rounds_per_batch)
     floor = (1.0 - damping) / n
     rounds = _Rounds(every=4)
     ranks = rounds.keep(vertices.select("id", F.lit(1.0 / n).alias("r")))
-    done = 0
-    while done < max_rounds:
+    while True:
         state = ranks
         for _ in range(rounds_per_batch):
             contrib = (transitions.join(state.withColumnRenamed("id", "src"), "src")
                                   .select("dst", (F.col("p") * F.col("r")).alias("s")))
-            state = (contrib.unionByName(everyone).repartition(parts, "dst").groupBy("dst")
+            state = (contrib.unionByName(everyone).groupBy("dst")
                             .agg((F.lit(teleport) + F.lit(damping) * F.sum("s")).alias("r"))
                             .withColumnRenamed("dst", "id"))
-        done += rounds_per_batch
         updated = rounds.keep(state)
         change = (updated.join(ranks.withColumnRenamed("r", "_old"), "id")
                          .agg(F.sum(F.abs(F.col("r") - F.col("_old")))).first()[0])
@@ -111,7 +99,7 @@ def _changed(updated: DataFrame, previous: DataFrame, value: str) -> bool:
                    .limit(1).count() > 0)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
+def connected_components(vertices: DataFrame, edges: DataFrame,
                          rounds_per_batch: int = LABEL_ROUNDS_PER_BATCH) -> DataFrame:
     """Label every vertex with the smallest id of its undirected component.
 
@@ -126,17 +114,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                   .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                   .unionByName(vertices.select(F.col("id").alias("src"), F.col("id").alias("dst")))
                   .distinct().checkpoint(eager=True))
-    parts = round_partitions(vertices.sparkSession, vertices.count())
     rounds = _Rounds()
     labels = rounds.keep(vertices.select("id", F.col("id").alias("label")))
-    done = 0
-    while done < max_rounds:
+    while True:
         state = labels
         for _ in range(rounds_per_batch):
             state = (links.join(state.withColumnRenamed("id", "src"), "src")
-                          .repartition(parts, "dst")
                           .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
-        done += rounds_per_batch
         updated = rounds.keep(state)
         moved = _changed(updated, labels, "label")
         labels.unpersist()
@@ -149,7 +133,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 HOP_ROUNDS_PER_BATCH = 4
 
 
-def bfs_hops(vertices: DataFrame, edges: DataFrame, source: str, max_rounds: int = 100_000,
+def bfs_hops(vertices: DataFrame, edges: DataFrame, source: str,
              rounds_per_batch: int = HOP_ROUNDS_PER_BATCH) -> DataFrame:
     """Fewest directed edges from ``source`` to every reachable vertex.
 
@@ -164,18 +148,13 @@ def bfs_hops(vertices: DataFrame, edges: DataFrame, source: str, max_rounds: int
                                                F.lit(0).alias("w")))
                   .checkpoint(eager=True))
     rounds = _Rounds()
-    spark = vertices.sparkSession
-    parts = round_partitions(spark, vertices.count())
-    visited = rounds.keep(spark.createDataFrame([(source, 0)], "id string, hops int"))
-    done = 0
-    while done < max_rounds:
+    visited = rounds.keep(vertices.sparkSession.createDataFrame([(source, 0)], "id string, hops int"))
+    while True:
         state = visited
         for _ in range(rounds_per_batch):
             state = (links.join(state.withColumnRenamed("id", "src"), "src")
-                          .repartition(parts, "dst")
                           .groupBy(F.col("dst").alias("id"))
                           .agg(F.min(F.col("hops") + F.col("w")).cast("int").alias("hops")))
-        done += rounds_per_batch
         grown = rounds.keep(state)
         moved = _changed(grown, visited, "hops")
         visited.unpersist()
