@@ -17,8 +17,7 @@ import pyarrow as pa
 
 from .arrays import BYTE_CODES, Spans, ragged, text_slices
 
-ENCODE_SLICE_BYTES = 4 << 20
-KNOWN_WORDS = 1_000_000  # only saves work: beyond it an encoder starts anew
+KNOWN_WORDS = 400_000  # only saves work: beyond it an encoder starts anew
 _JOIN = 20_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -144,7 +143,7 @@ class Encoder:
 
         ``end_id`` is appended to every text.
         """
-        for first, text, offsets in text_slices(column, ENCODE_SLICE_BYTES):
+        for first, text, offsets in text_slices(column):
             ids, count = self._slice(text, offsets)
             if end_id is not None:
                 ids = np.insert(ids, np.cumsum(count), end_id)
