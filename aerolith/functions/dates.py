@@ -6,14 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _minutes(span: Column) -> Column:
+    """Whole minutes of an interval; its parts all have its sign.  No time zone is involved."""
+    days, hours, minutes = (F.date_part(F.lit(part), span).cast("long") for part in ("DAY", "HOUR", "MINUTE"))
+    return days * 1440 + hours * 60 + minutes
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """``end - start`` in (fractional) minutes, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(60_000_000.0)
+    span = end - start
+    return _minutes(span).cast("double") + F.date_part(F.lit("SECOND"), span).cast("double") / F.lit(60.0)
 
 
 def whole_minutes_between(start: Column, end: Column) -> Column:
     """``end - start`` in whole minutes, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", start, end)
+    return _minutes(end - start)
 
 
 def month_start(ts: Column) -> Column:
@@ -29,4 +36,4 @@ def parse_day_month_year(col: Column) -> Column:
 
 def run_stamp(ts: Column) -> Column:
     """The 14-digit ``yyyyMMddHHmmss`` stamp of a timestamp."""
-    return F.date_format(ts, "yyyyMMddHHmmss")
+    return F.regexp_replace(F.substring(ts.cast("string"), 1, 19), "[^0-9]", "")

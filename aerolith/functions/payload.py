@@ -35,10 +35,13 @@ def classify(status: Column, body: Column) -> Column:
     """Struct with the outcome, the parsed airport fields and the extra keys."""
     keys = F.json_object_keys(body)
     parsed = F.from_json(body, AIRPORT_SCHEMA)
-    is_object = keys.isNotNull()
+    # The lenient parser stops at the end of the first object and turns numbers into text.
+    strict = F.try_parse_json(body)
+    is_object = keys.isNotNull() & strict.isNotNull() & body.rlike(r"(?s)^\s*\{.*\}\s*\z")
+    has_code = F.schema_of_variant(F.try_variant_get(strict, "$.icao", "variant")) == "STRING"
     has_error = F.array_contains(keys, "error")
     ok = status == 200
-    outcome = (F.when(ok & is_object & ~has_error & parsed["icao"].isNotNull(), F.lit(FOUND))
+    outcome = (F.when(ok & is_object & ~has_error & has_code, F.lit(FOUND))
                .when(ok & is_object & has_error, F.lit(NOT_FOUND))
                .otherwise(F.lit(FAILED)))
     found = outcome == FOUND

@@ -47,14 +47,3 @@ def latest_per_key(df: DataFrame, key_cols: Sequence[str],
     return (df.groupBy(*key_cols)
               .agg(F.max_by(values, order).alias("_v"))
               .select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols]))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the
-    DataFrame is returned unmarked and the join falls back to a shuffle join
-    (which adaptive execution may still convert once the real size is known).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

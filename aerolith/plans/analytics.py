@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolith import tables as T
 from aerolith.functions import CANCELLED, FLOWN, minutes_between, month_start
-from aerolith.operators.ranking import bounded_broadcast, top_per_group
+from aerolith.operators.ranking import top_per_group
 from aerolith.plans.dimensions import lookup_found
 from aerolith.plans.flights import flown, latest_flights
 from aerolith.plans.reports import movements
@@ -133,7 +133,7 @@ def leading_airline_by_month(flights: DataFrame) -> DataFrame:
 
 def interstate_flows(flights: DataFrame, responses: DataFrame) -> DataFrame:
     """Flown flights between the states of both ends, per year."""
-    states = bounded_broadcast(lookup_found(responses).select("icao", "state"))
+    states = lookup_found(responses).select("icao", "state")
     origin = states.select(F.col("icao").alias("origin_icao"), F.col("state").alias("origin_state"))
     dest = states.select(F.col("icao").alias("dest_icao"), F.col("state").alias("dest_state"))
     return (flown(flights, ["origin_icao", "dest_icao"]).select("origin_icao", "dest_icao", "scheduled_departure")

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith import tables as T
-from aerolith.operators.ranking import bounded_broadcast
 from aerolith.plans.dimensions import found_airports, registered_airlines
 from aerolith.plans.reports import yearly_movements
 
@@ -31,8 +30,8 @@ def top_route_compat(flights: DataFrame, registry: DataFrame, responses: DataFra
     maxima = (flights.groupBy("airline_icao")
                      .agg(F.max("origin_icao").alias("max_origin"),
                           F.max("dest_icao").alias("max_dest")))
-    airlines = bounded_broadcast(registered_airlines(registry))
-    airports = bounded_broadcast(found_airports(responses))
+    airlines = registered_airlines(registry)
+    airports = found_airports(responses)
     orig = airports.select(F.col("icao").alias("icao_aerod_orig"),
                            F.col("name").alias("nome_aerod_orig"),
                            F.col("state").alias("estado_aerod_orig"))
@@ -57,8 +56,8 @@ def airport_activity_compat(flights: DataFrame, registry: DataFrame,
     positive, gives the same groups from a single scan.
     """
     both = yearly_movements(flights).where((F.col("departures") > 0) & (F.col("arrivals") > 0))
-    airports = bounded_broadcast(found_airports(responses))
-    airlines = bounded_broadcast(registered_airlines(registry))
+    airports = found_airports(responses)
+    airlines = registered_airlines(registry)
     return (both
             .join(airports, both["airport_icao"] == airports["icao"], "inner")
             .join(airlines, both["airline_icao"] == airlines["icao"], "inner")

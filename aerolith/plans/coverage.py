@@ -9,7 +9,6 @@ from aerolith import tables as T
 from aerolith.functions import parse_day_month_year, parse_responses
 from aerolith.functions.codes import icao_token
 from aerolith.functions.payload import FOUND
-from aerolith.operators.ranking import bounded_broadcast
 from aerolith.plans.dimensions import airline_dim_latest, lookup_found
 from aerolith.plans.flights import flown
 
@@ -25,7 +24,7 @@ def codes_to_fetch(flights: DataFrame, responses: DataFrame) -> DataFrame:
     """Flight airport codes that no lookup has found yet: the next batch to request."""
     found = (parse_responses(responses).where(F.col("outcome") == FOUND)
              .select(F.col("request_icao").alias("icao")).distinct())
-    return endpoint_counts(flights).join(bounded_broadcast(found), "icao", "left_anti")
+    return endpoint_counts(flights).join(found, "icao", "left_anti")
 
 
 def airport_coverage(flights: DataFrame, responses: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def unregistered_airline_flights(flights: DataFrame, registry: DataFrame) -> Dat
                           .agg(F.count(F.lit(1)).alias("flights"),
                                F.min("scheduled_departure").alias("first_departure"),
                                F.max("scheduled_departure").alias("last_departure")))
-    return per_airline.join(bounded_broadcast(registered), "airline_icao", "left_anti")
+    return per_airline.join(registered, "airline_icao", "left_anti")
 
 
 def flights_after_authorisation_expiry(flights: DataFrame, registry: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def flights_after_authorisation_expiry(flights: DataFrame, registry: DataFrame)
                       parse_day_month_year(F.col("valid_until")).alias("expiry"))
               .where(F.col("expiry").isNotNull()))
     return (flown(flights, []).select("airline_icao", "scheduled_departure")
-            .join(bounded_broadcast(expiry), "airline_icao")
+            .join(expiry, "airline_icao")
             .where(F.to_date("scheduled_departure") > F.col("expiry"))
             .groupBy("airline_icao", "expiry")
             .agg(F.count(F.lit(1)).alias("flights"),

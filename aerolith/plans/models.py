@@ -39,9 +39,8 @@ SCORE_UNTIL = dt.datetime(2023, 1, 1)
 CATEGORICAL = ["airline_icao", "line_type", "origin_icao", "dest_icao", "dep_hour",
                "dep_weekday", "dep_month"]
 NUMERIC = ["planned_block_hours"]
-# Optimiser passes; both losses converge well before this on the strongly
-# regularised problems here, and every pass is a full scan of the training rows.
-MAX_ITERATIONS = 30
+# Both optimisers stop by their tolerance long before this.
+MAX_ITERATIONS = 10_000
 # Flight columns the features are derived from (besides the flight key).
 MODEL_INPUTS = ["line_type", "origin_icao", "dest_icao", "scheduled_arrival"]
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith import tables as T
-from aerolith.operators.ranking import bounded_broadcast, ties_per_group, top_per_group
+from aerolith.operators.ranking import ties_per_group, top_per_group
 from aerolith.plans.dimensions import airline_dim_latest, lookup_found
 
 ACTIVITY_COLUMNS = ["airport_icao", "airport_name", "year", "airline_icao",
@@ -102,12 +102,12 @@ def distinct_endpoints(flights: DataFrame) -> DataFrame:
 
 
 def _airline_names(registry: DataFrame) -> DataFrame:
-    return bounded_broadcast(airline_dim_latest(registry).select(
-        F.col("icao").alias("airline_icao"), "airline_name"))
+    return airline_dim_latest(registry).select(
+        F.col("icao").alias("airline_icao"), "airline_name")
 
 
 def _airports(responses: DataFrame) -> DataFrame:
-    return bounded_broadcast(lookup_found(responses).select("icao", "name", "state"))
+    return lookup_found(responses).select("icao", "name", "state")
 
 
 def top_route_ties(flights: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def _field(header: str) -> Column:
 
 def parse_registry_text(files: DataFrame) -> DataFrame:
     """Rows of registry files given as (``source_file``, ``value`` = whole text)."""
-    lines = F.split(F.regexp_replace(F.col("value"), "\r\n", "\n"), "\n")
+    lines = F.split(F.regexp_replace(F.regexp_replace(F.col("value"), "^\ufeff", ""), "\r\n", "\n"), "\n")
     header = F.transform(F.split(F.get(lines, 0), SEPARATOR, -1), normalise_header)
     exploded = files.select("source_file", header.alias("header"),
                             F.posexplode(lines).alias("line_no", "line"))

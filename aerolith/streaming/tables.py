@@ -75,61 +75,35 @@ def keep_current(aggregate: DataFrame, result_dir: str, checkpoint_dir: str) ->
 
 
 def copy_positions(flights: DataFrame) -> DataFrame:
-    """Running first and last delivery position (landing time, file, line) per record content.
+    """First delivery position per record content, and the first and last batch that held it.
 
     A streaming aggregation kept in the state store: one entry per distinct
-    record, combined map-side within each batch, entirely in the JVM.
+    record, combined map-side within each batch, entirely in the JVM.  Within
+    a stream the current timestamp is that of the batch, also when a batch is
+    run again after a stop.
     """
-    position = F.struct(*STREAM_ORDER)
-    return (flights.groupBy(*T.FLIGHT_DATA_COLUMNS)
-                   .agg(F.min(position).alias("first"), F.max(position).alias("last")))
-
-
-def _after(position: dict | None) -> F.Column:
-    """Rows whose first position lies beyond ``position`` in stream order."""
-    if position is None:
-        return F.lit(True)
-    landed, name, row = (F.col(f"first.{c}") for c in STREAM_ORDER)
-    at, file, line = (F.lit(position[c]) for c in STREAM_ORDER)
-    return (landed > at) | ((landed == at) & ((name > file) | ((name == file) & (row > line))))
+    return (flights.withColumn("_batch", F.current_timestamp()).groupBy(*T.FLIGHT_DATA_COLUMNS)
+                   .agg(F.min(F.struct(*STREAM_ORDER)).alias("first"),
+                        F.min("_batch").alias("since"), F.max("_batch").alias("until")))
 
 
 def emit_first_copies(flights: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Append each record the first time it arrives; later copies are dropped.
 
-    Copies agree on every data column (null equal to null).  Rows arrive in
-    stream order (landing time, file, line), so a record first seen in the
-    current batch is exactly one whose first position lies beyond the first
-    position of every record emitted before.  Each batch writes its new
-    records, then the highest first position among them, under its batch id;
-    the batch's stateful plan runs once, and a replayed batch rewrites the
-    same output.
+    Copies agree on every data column (null equal to null).  A batch updates
+    the records that it holds; those that no earlier batch held are new,
+    whatever landing time their file claims.  A batch that is run again
+    rewrites the same output.
     """
-    marks_dir = f"{out_dir}_marks"
-
     def write(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        previous = _high_water(spark, marks_dir, batch_id)
-        fresh = updated.where(_after(previous)).select(
+        fresh = updated.where(F.col("since") == F.col("until")).select(
             *T.FLIGHT_DATA_COLUMNS,
             *[F.col(f"first.{c}").alias(c) for c in ("landing_file", "file_row", "landed_at")])
         _overwrite_batch(fresh, out_dir, batch_id)
-        written = spark.read.parquet(out_dir).where(F.col(BATCH_COLUMN) == batch_id)
-        mark = written.agg(F.max(F.struct(*STREAM_ORDER)).alias("m")).select("m.*")
-        _overwrite_batch(mark.where(F.col("landed_at").isNotNull()), marks_dir, batch_id)
 
     return _start(copy_positions(flights), write, checkpoint_dir, output_mode="update")
 
 
-def _high_water(spark: SparkSession, marks_dir: str, batch_id: int) -> dict | None:
-    """Highest first position among the records emitted before ``batch_id``."""
-    if not list_dirs(spark, marks_dir):
-        return None
-    row = (spark.read.parquet(marks_dir).where(F.col(BATCH_COLUMN) < batch_id)
-                .agg(F.max(F.struct(*STREAM_ORDER)).alias("m")).first())
-    return None if row is None or row["m"] is None else row["m"].asDict()
-
-
 def first_copies(spark: SparkSession, out_dir: str) -> DataFrame:
     """The de-duplicated flight records emitted so far."""
     return spark.read.parquet(out_dir).select(*T.FLIGHT_COLUMNS)
