@@ -1,14 +1,16 @@
 """Score texts with an n-gram model kept as a weighted automaton with failure arcs.
 
-The model is a bigram model with absolute discounting.  Every frequent word is a
-state; reading a word that has followed it before takes an arc with the smoothed
-probability, any other word takes the failure arc to the root, whose weight is the
-probability mass left over, and is read there.  Unknown words share one class.
-One traversal from left to right carries the state and adds up log-probabilities.
-
-The counts cover the whole training corpus and are never gathered in one place:
-blocks of documents ask buckets for the counts of their own words and pairs (see
-``blocks``), and so hold exactly the part of the automaton that their texts can reach.
+The model is a bigram model with Dirichlet smoothing: the chance of word w after word s
+is ``(pairs(s, w) + PRIOR * chance(w)) / (count(s) + PRIOR)``.  Every word is a state;
+reading a word that has followed it in training takes an arc with that probability, any
+other word takes the failure arc to the root, weighted ``PRIOR / (count(s) + PRIOR)``, and
+is read there.  Unknown words share one class.  One traversal from left to right carries
+the state and adds up log-probabilities.
+
+The counts cover every word and pair of the whole training corpus and are never gathered
+in one place: blocks of documents ask buckets for the counts of their own words and pairs
+(see ``blocks``), and so hold exactly the part of the automaton that their texts can reach.
+Pairs are dealt by both words, so the followers of a very frequent word spread over all buckets.
 """
 
 from __future__ import annotations
@@ -19,19 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .arrays import BYTE_CODES, Spans, joined, scrambled, text_slices, words
+from .arrays import BYTE_CODES, MULTIPLIER, Spans, joined, scrambled, text_slices, words
 from .blocks import bucket_edges, in_blocks
 from .toxicity import fold
 
 DISCOUNT = 0.5
-STATE_SHARE = 1e-5  # words that make up at least this part of the training tokens become states
-END = scrambled(np.array([7], np.uint64))[0]
+PRIOR = 1000  # how many observations the word counts weigh, beside the pairs after a word
+IS_WORD = np.uint64(1)  # the lowest bit of a key tells words from pairs
+END = scrambled(np.array([7], np.uint64))[0] | IS_WORD
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _COUNTS = "bucket int, block int, keys binary, counts binary"
 _TOTALS = "block int, bucket int, counts binary, tokens long, types long"
-_PAIRS = "bucket int, block int, states binary, keys binary, counts binary"
-_ARCS = "block int, bucket int, counts binary, followed binary, followers binary"
 _SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
@@ -73,7 +74,7 @@ def _tokens(table: pa.Table, text: str):
     for first, body, offsets in text_slices(row.field(text)):
         body = _LOWER[body]
         start, end, of_words = words(body, offsets)
-        codes = np.insert(Spans(BYTE_CODES[body]).of(start, end), of_words[1:], END)
+        codes = np.insert(Spans(BYTE_CODES[body]).of(start, end) | IS_WORD, of_words[1:], END)
         count = np.diff(of_words) + 1
         yield first, codes, np.append(0, np.cumsum(count)), np.repeat(trained[first:first + len(count)], count)
 
@@ -92,29 +93,26 @@ def _vocabulary(table: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray]:
     return _added([k for k, _ in parts], [c for _, c in parts])
 
 
-def _pairs(table: pa.Table, text: str, vocabulary: np.ndarray, is_state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct pairs ``state << 32 | word`` of frequent words, and their training counts.
-
-    Each state is also there with the word number ``len(vocabulary)``, which never occurs.
-    """
-    keys, counts = [], []
+def _pairs(table: pa.Table, text: str, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct pairs ``word << 32 | next word`` of places in its vocabulary, and their training counts."""
+    parts = []
     for _, codes, offsets, trained in _tokens(table, text):
-        word = np.searchsorted(vocabulary, codes)
+        word = np.searchsorted(vocabulary, codes).astype(np.uint64)
         follows = np.ones(len(word), bool)
         follows[offsets[:-1]] = False
         at = np.flatnonzero(follows)
-        at = at[is_state[word[at - 1]] & is_state[word[at]]]
-        key, count = _added([(word[at - 1].astype(np.uint64) << np.uint64(32)) | word[at].astype(np.uint64)], [trained[at]])
-        keys.append(key)
-        counts.append(count)
-    states = np.flatnonzero(is_state & (vocabulary != END)).astype(np.uint64)
-    keys.append(states << np.uint64(32) | np.uint64(len(vocabulary)))
-    counts.append(np.zeros(len(states), np.int64))
-    return _added(keys, counts)
+        parts.append(_added([word[at - 1] << np.uint64(32) | word[at]], [trained[at]]))
+    return _added([k for k, _ in parts], [c for _, c in parts])
+
+
+def _pair_keys(vocabulary: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The corpus-wide keys of a block's pairs."""
+    before, word = vocabulary[pairs >> np.uint64(32)], vocabulary[pairs & np.uint64(0xFFFFFFFF)]
+    return scrambled(before * np.uint64(MULTIPLIER) + word) & ~IS_WORD
 
 
 def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str = "doc_id",
-                state_share: float = STATE_SHARE) -> DataFrame:
+                prior: float = PRIOR) -> DataFrame:
     """Score every text with a model of those for which ``train`` holds.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case; every
@@ -128,7 +126,11 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
     blocked, blocks = in_blocks(docs.select(*names, train.alias("_train")), doc_id, text)
 
     def count(table: pa.Table) -> pa.Table:
-        key, number = _vocabulary(table, text)
+        vocabulary, of_words = _vocabulary(table, text)
+        pairs, of_pairs = _pairs(table, text, vocabulary)
+        key, number = np.append(vocabulary, _pair_keys(vocabulary, pairs)), np.append(of_words, of_pairs)
+        order = np.argsort(key)
+        key, number = key[order], number[order]
         bucket, edge = bucket_edges(key, blocks)
         cuts = list(zip(edge[:-1], edge[1:]))
         return pa.table({
@@ -139,8 +141,9 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
 
     def add(table: pa.Table) -> pa.Table:
         keys = joined(table["keys"], np.uint64)
-        _, inverse = np.unique(keys, return_inverse=True)
+        key, inverse = np.unique(keys, return_inverse=True)
         total = np.bincount(inverse, joined(table["counts"], np.uint32)).astype(np.int64)
+        of_words = total[key & IS_WORD == IS_WORD]
         edge = np.append(0, np.cumsum([len(x) // 8 for x in table["keys"].to_pylist()]))
         answer = [total[inverse[a:b]].tobytes() for a, b in zip(edge[:-1], edge[1:])]
         rows = len(answer)
@@ -148,71 +151,26 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
             "block": pa.array([*table["block"].to_pylist(), -1], pa.int32()),
             "bucket": pa.array([*table["bucket"].to_pylist(), -1], pa.int32()),
             "counts": pa.array([*answer, b""], pa.binary()),
-            "tokens": pa.array([0] * rows + [int(total.sum())]), "types": pa.array([0] * rows + [int((total > 0).sum())])})
-
-    def known(left: pa.Table, right: pa.Table):
-        """The block's vocabulary, its corpus-wide counts, all tokens, all types, and which words are states."""
-        vocabulary, _ = _vocabulary(left, text)
-        own = right.filter(pa.compute.greater_equal(right["bucket"], 0)).sort_by("bucket")
-        counts = joined(own["counts"], np.int64)
-        tokens, types = (max(right[c].to_pylist()) for c in ("tokens", "types"))
-        return vocabulary, counts, tokens, types, counts >= max(2, state_share * tokens)
-
-    def pair(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows:
-            return _nothing(_PAIRS)
-        vocabulary, _, _, _, is_state = known(left, right)
-        key, number = _pairs(left, text, vocabulary, is_state)
-        code = np.append(vocabulary, np.uint64(0))
-        state, word = code[key >> np.uint64(32)], code[key & np.uint64(0xFFFFFFFF)]
-        bucket, edge = bucket_edges(state, blocks)  # the vocabulary is sorted, and so are the states
-        cuts = list(zip(edge[:-1], edge[1:]))
-        return pa.table({
-            "bucket": pa.array(bucket.astype(np.int32)),
-            "block": pa.array([left["block"][0].as_py()] * len(cuts), pa.int32()),
-            "states": pa.array([state[a:b].tobytes() for a, b in cuts], pa.binary()),
-            "keys": pa.array([word[a:b].tobytes() for a, b in cuts], pa.binary()),
-            "counts": pa.array([number[a:b].astype(np.uint32).tobytes() for a, b in cuts], pa.binary())})
-
-    def follow(table: pa.Table) -> pa.Table:
-        state, word = joined(table["states"], np.uint64), joined(table["keys"], np.uint64)
-        number = joined(table["counts"], np.uint32).astype(np.int64)
-        order = np.lexsort((word, state))
-        new_state = np.append(True, state[order][1:] != state[order][:-1])
-        new_pair = new_state | np.append(True, word[order][1:] != word[order][:-1])
-        pair_of, state_of = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
-        pair_of[order], state_of[order] = np.cumsum(new_pair) - 1, np.cumsum(new_state) - 1
-        total = np.bincount(pair_of, number).astype(np.int64)
-        of_pair = state_of[order][new_pair]
-        followed = np.bincount(of_pair, total).astype(np.int64)
-        followers = np.bincount(of_pair, total > 0).astype(np.int64)
-        edge = np.append(0, np.cumsum([len(x) // 8 for x in table["keys"].to_pylist()]))
-
-        def column(values: np.ndarray) -> pa.Array:
-            return pa.array([values[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:])], pa.binary())
-
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "counts": column(total[pair_of]),
-                         "followed": column(followed[state_of]), "followers": column(followers[state_of])})
+            "tokens": pa.array([0] * rows + [int(of_words.sum())]), "types": pa.array([0] * rows + [int((of_words > 0).sum())])})
 
     def judge(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows:
             return pa.table({"row": left["row"], **{c: pa.array([], pa.float64()) for c in _SCORES}})
-        is_arc = pa.compute.is_valid(right["followed"])
-        vocabulary, counts, tokens, types, is_state = known(left, right.filter(pa.compute.invert(is_arc)))
-        key, _ = _pairs(left, text, vocabulary, is_state)
-        arcs = right.filter(is_arc).sort_by("bucket")
-        number, followed, followers = (joined(arcs[c], np.int64) for c in ("counts", "followed", "followers"))
-        # Probabilities at the root: discounted counts; all unknown words share what the discount left.
+        vocabulary, _ = _vocabulary(left, text)
+        pairs, _ = _pairs(left, text, vocabulary)
+        tokens, types = (max(right[c].to_pylist()) for c in ("tokens", "types"))
+        answers = joined(right.filter(pa.compute.greater_equal(right["bucket"], 0)).sort_by("bucket")["counts"], np.int64)
+        number = np.empty(len(answers), np.int64)
+        number[np.argsort(np.append(vocabulary, _pair_keys(vocabulary, pairs)))] = answers
+        counts, followed = number[:len(vocabulary)], number[len(vocabulary):]
+        # Chances at the root: discounted counts; all unknown words share what the discount left.
         share = max(tokens, 1)
         root = np.where(counts > 0, (counts - DISCOUNT) / share, DISCOUNT * types / share if tokens else 1.0)
-        failure = np.zeros(len(vocabulary) + 1)
-        state, word = (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        rest = 1 - (followed - DISCOUNT * followers) / np.maximum(counts[state], 1)
-        failure[state + 1] = np.log10(np.maximum(rest, 1e-12))
-        seen = number > 0
-        state, word = state[seen], word[seen]
-        weight = np.log10((number[seen] - DISCOUNT) / counts[state] + rest[seen] * root[word])
-        target = np.where(is_state & (vocabulary != END), np.arange(len(vocabulary)) + 1, 0)
+        failure = np.append(0, np.log10(prior / (counts + prior)))
+        pairs, followed = pairs[followed > 0].astype(np.int64), followed[followed > 0]
+        state, word = pairs >> 32, pairs & 0xFFFFFFFF
+        weight = np.log10((followed + prior * root[word]) / (counts[state] + prior))
+        target = np.where(vocabulary != END, np.arange(len(vocabulary)) + 1, 0)
         automaton = Automaton(np.log10(root), target, failure, state + 1 << 32 | word, weight)
         base = np.log10((counts + 0.5) / (tokens + 0.5 * (types + 1)))
         results = []
@@ -232,22 +190,14 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(-1).alias("bucket"),
         F.lit(b"").alias("counts"), F.coalesce("tokens", F.lit(0)).alias("tokens"), F.coalesce("types", F.lit(0)).alias("types"))
     answers = counted.where("block >= 0").unionByName(totals)
-    arcs = (by_block.cogroup(answers.groupBy("block")).applyInArrow(pair, _PAIRS)
-                    .groupBy("bucket").applyInArrow(follow, _ARCS))
     schema = StructType([blocked.schema["row"]])
     for name in _SCORES:
         schema = schema.add(name, "double")
-    everything = answers.unionByName(arcs, allowMissingColumns=True)
-    found = by_block.cogroup(everything.groupBy("block")).applyInArrow(judge, schema)
+    found = by_block.cogroup(answers.groupBy("block")).applyInArrow(judge, schema)
     return found.select(*[F.col("row").getField(c).alias(c) for c in names],
                         *[F.col(c).cast("long").alias(c) for c in _SCORES[:3]], *_SCORES[3:])
 
 
-def _nothing(schema: str) -> pa.Table:
-    kinds = {"int": pa.int32(), "binary": pa.binary()}
-    return pa.Table.from_pylist([], pa.schema([(n, kinds[k]) for n, k in (x.split() for x in schema.split(", "))]))
-
-
 def language_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: token counts and log-probabilities by a model of the documents outside one fold."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")

@@ -3,12 +3,12 @@
 import math
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from aerolith.llm.language_model import DISCOUNT, language_model_job, score_texts
+from aerolith.llm.language_model import DISCOUNT, PRIOR, language_model_job, score_texts
 from tests.helpers import data_dir
 
 
@@ -17,7 +17,7 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", lower), None]
 
 
-def plain_scores(texts, train, share):
+def plain_scores(texts, train):
     count, pairs = Counter(), Counter()
     for text, used in zip(texts, train):
         if used:
@@ -25,23 +25,14 @@ def plain_scores(texts, train, share):
             count.update(seq)
             pairs.update(zip(seq, seq[1:]))
     total, types = sum(count.values()), len(count)
-    frequent = {w for w, c in count.items() if c >= max(2, share * total)}
-    after = defaultdict(dict)
-    for (a, b), c in pairs.items():
-        if a in frequent and b in frequent:
-            after[a][b] = c
     root = lambda w: (count[w] - DISCOUNT) / total if count[w] else DISCOUNT * types / total
     result = []
     for text in texts:
         seq, score = tokens(text), 0.0
-        for before, word in zip(["", *seq], seq):
-            if before not in frequent or before == "":
-                score += math.log10(root(word))
-                continue
-            seen = after[before]
-            rest = 1 - sum(c - DISCOUNT for c in seen.values()) / count[before]
-            arc = (seen[word] - DISCOUNT) / count[before] if word in seen else 0
-            score += math.log10(arc + max(rest, 1e-12) * root(word))
+        for before, word in zip([None, *seq], seq):
+            after = count[before] if before is not None else 0  # nothing comes before the first word
+            pair = pairs[before, word] if before is not None else 0
+            score += math.log10((pair + PRIOR * root(word)) / (after + PRIOR))
         base = sum(math.log10((count[w] + 0.5) / (total + 0.5 * (types + 1))) for w in seq)
         result.append((len(seq), sum(count[w] > 0 for w in seq), total, base, score))
     return result
@@ -51,7 +42,7 @@ def plain_scores(texts, train, share):
 def test_job_equals_plain_model(spark, scale):
     docs = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").collect()
     held = {r.doc_id: zlib.crc32(str(r.doc_id).encode()) % 5 == 1 for r in docs}
-    expected = dict(zip(held, plain_scores([r.text for r in docs], [not x for x in held.values()], 1e-5)))
+    expected = dict(zip(held, plain_scores([r.text for r in docs], [not x for x in held.values()])))
     rows = language_model_job(spark, data_dir(scale)).collect()
     assert len(rows) == len(docs)
     for r in rows:
@@ -65,7 +56,7 @@ def test_odd_rows(spark):
     rows = [(1, None, 5.0), (2, "", 5.0), (None, "a b a b", None), (3, "a b " * 30000, 1.0), (3, "A b c", 1.0), (3, "A b c", 1.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
     got = score_texts(docs, F.col("doc_id") == 3).collect()
-    expected = plain_scores([r[1] for r in rows], [r[0] == 3 for r in rows], 1e-5)
+    expected = plain_scores([r[1] for r in rows], [r[0] == 3 for r in rows])
     key = lambda x: [round(v, 6) for v in x]
     assert sorted(key(tuple(r)[2:]) for r in got) == sorted(key(x) for x in expected)
     assert {r.score for r in score_texts(docs, F.lit(False)).collect()} == {0.0}
