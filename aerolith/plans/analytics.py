@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from aerolith import tables as T
 from aerolith.functions import CANCELLED, FLOWN, minutes_between, month_start
 from aerolith.operators.ranking import top_per_group
-from aerolith.plans.dimensions import lookup_found
-from aerolith.plans.flights import flown, latest_flights
+from aerolith.plans.dimensions import airline_registry_history, airport_history, lookup_found
+from aerolith.plans.flights import flights_upsert, flown, latest_flights
 from aerolith.plans.reports import movements
 
 ON_TIME_MINUTES = 15
@@ -116,9 +116,9 @@ def airport_yoy_growth(flights: DataFrame) -> DataFrame:
                                  F.explode(F.array("origin_icao", "dest_icao")).alias("airport_icao"))
     yearly = (ends.where(F.col("airport_icao").isNotNull())
                   .groupBy("airport_icao", "year").agg(_count().alias("movements")))
-    previous = yearly.select("airport_icao", (F.col("year") + 1).alias("year"),
-                             F.col("movements").alias("prev_movements"))
-    return (yearly.join(previous, ["airport_icao", "year"], "left")
+    before = Window.partitionBy("airport_icao").orderBy("year")
+    follows = F.lag("year").over(before) == F.col("year") - 1
+    return (yearly.withColumn("prev_movements", F.when(follows, F.lag("movements").over(before)))
                   .withColumn("growth", (F.col("movements") - F.col("prev_movements"))
                               / F.col("prev_movements")))
 
@@ -209,6 +209,98 @@ def justification_breakdown(flights: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def delay_propagation(flights: DataFrame) -> DataFrame:
+    """Per airline and day: late arrivals, and how many a late departure of the airline follows.
+
+    A departure follows if another flight leaves the same airport at most two hours after the
+    arrival.  Departures of the first two hours of a day also count for the day before, so each
+    window covers one airline, airport and day, however busy the hub.
+    """
+    late = F.expr(f"INTERVAL '{ON_TIME_MINUTES}' MINUTE")
+    done = flown(flights, ["origin_icao", "dest_icao", "departed_at", "scheduled_arrival", "arrived_at"])
+    arrives = F.col("arrived_at") > F.col("scheduled_arrival") + late
+    departs = F.col("departed_at") > F.col("scheduled_departure") + late
+    # A flight back to its own origin must not count as its own follower.
+    own = departs & (F.col("origin_icao") == F.col("dest_icao")) & F.expr(
+        "departed_at BETWEEN arrived_at AND arrived_at + INTERVAL '2' HOUR")
+    arrivals = done.where(arrives & F.col("dest_icao").isNotNull()).select(
+        "airline_icao", F.col("dest_icao").alias("airport"), F.col("arrived_at").alias("at"),
+        F.to_date("arrived_at").alias("day"), F.lit(0).alias("departures"),
+        F.coalesce(own, F.lit(False)).cast("int").alias("own"))
+    day = F.to_date("departed_at")
+    days = F.when(F.hour("departed_at") < 2, F.array(day, F.date_sub(day, 1))).otherwise(F.array(day))
+    departures = done.where(departs & F.col("origin_icao").isNotNull()).select(
+        "airline_icao", F.col("origin_icao").alias("airport"), F.col("departed_at").alias("at"),
+        F.explode(days).alias("day"), F.lit(1).alias("departures"), F.lit(None).cast("int").alias("own"))
+    within = F.expr("""sum(departures) OVER (PARTITION BY airline_icao, airport, day ORDER BY at
+                       RANGE BETWEEN CURRENT ROW AND INTERVAL '2' HOUR FOLLOWING)""")
+    return (arrivals.unionByName(departures).withColumn("within", within)
+            .where(F.col("own").isNotNull())
+            .groupBy("airline_icao", "day")
+            .agg(_count().alias("late_arrivals"), _count(F.col("within") > F.col("own")).alias("followed"))
+            .withColumn("followed_share", F.col("followed") / F.col("late_arrivals")))
+
+
+def leading_airline_restatements(flights: DataFrame) -> DataFrame:
+    """Changes of each airport's and year's leading airline from one monthly refresh to the next.
+
+    A refresh sees what landed before its month began.  Counts only grow, so the leader at a
+    refresh is the best of all counts reached until then; ties go to the smallest airline code.
+    """
+    seen_at = F.add_months(month_start(F.col("landed_at")), 1)
+    landed = movements(flights, F.struct(F.year("departed_at").alias("year"), seen_at.alias("refresh"))).select(
+        "airport_icao", "airline_icao", "period.*", "movements")
+    so_far = Window.partitionBy("airport_icao", "year", "airline_icao").orderBy("refresh")
+    group = Window.partitionBy("airport_icao", "year").orderBy("refresh")
+    best = F.min(F.struct((-F.col("reached")).alias("less"), "airline_icao"))
+    return (landed.withColumn("reached", F.sum("movements").over(so_far))
+            .groupBy("airport_icao", "year", "refresh").agg(best.alias("best"))
+            .withColumn("best", F.min("best").over(group))
+            .withColumn("previous_airline_icao", F.lag("best.airline_icao").over(group))
+            .where(~F.col("previous_airline_icao").eqNullSafe(F.col("best.airline_icao")))
+            .select("airport_icao", "year", "refresh", "best.airline_icao", (-F.col("best.less")).alias("movements"),
+                    "previous_airline_icao"))
+
+
+def flights_named_as_of(flights: DataFrame, registry: DataFrame, responses: DataFrame) -> DataFrame:
+    """Latest flights with airline and airport names as they stood at the scheduled departure.
+
+    A flight due before a code's first version takes that version.  Each code's versions travel
+    as one short array, so no flight is multiplied by them.
+    """
+    def versions(history: DataFrame, code: str, *values: str) -> DataFrame:
+        each = F.struct("version", "valid_from", *values)
+        return history.groupBy(F.col("icao").alias(code)).agg(F.collect_list(each).alias(f"{code}_versions"))
+
+    def as_of(code: str, value: str):
+        all_of = F.col(f"{code}_versions")
+        valid = F.filter(all_of, lambda v: v["valid_from"] <= F.col("scheduled_departure"))
+        return F.coalesce(F.array_max(valid), F.array_min(all_of))[value]
+
+    airports = airport_history(responses)
+    named = flights_upsert(flights, ["origin_icao", "dest_icao", "situation"])
+    named = named.join(versions(airline_registry_history(registry), "airline_icao", "airline_name"), "airline_icao", "left")
+    for code in ("origin_icao", "dest_icao"):
+        named = named.join(versions(airports, code, "name", "state"), code, "left")
+    return named.select(
+        *T.FLIGHT_KEY, as_of("airline_icao", "airline_name").alias("airline_name"),
+        "origin_icao", as_of("origin_icao", "name").alias("origin_name"), as_of("origin_icao", "state").alias("origin_state"),
+        "dest_icao", as_of("dest_icao", "name").alias("dest_name"), as_of("dest_icao", "state").alias("dest_state"),
+        "situation")
+
+
+def delay_propagation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delay_propagation(T.flights(spark, tables_dir))
+
+
+def leading_airline_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return leading_airline_restatements(T.flights(spark, tables_dir))
+
+
+def flights_named_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flights_named_as_of(T.flights(spark, tables_dir), T.registry(spark, tables_dir), T.responses(spark, tables_dir))
+
+
 def monthly_airline_flights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_airline_flights(T.flights(spark, tables_dir))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith import tables as T
@@ -62,6 +62,31 @@ def flights_after_authorisation_expiry(flights: DataFrame, registry: DataFrame)
                  F.max("scheduled_departure").alias("last_departure")))
 
 
+def registry_authorisation_timeline(registry: DataFrame) -> DataFrame:
+    """Per airline code, the unbroken periods in which any registry entry authorises it.
+
+    An entry counts from its decision date to its last valid day, or without end if it names
+    no such day.  Periods that overlap or touch are one.
+    """
+    never = 10_000_000  # a day number beyond every calendar date
+    first, last = (F.unix_date(parse_day_month_year(F.col(c))) for c in ("decision_date", "valid_until"))
+    entries = (registry.select(icao_token(F.col("icao_iata")).alias("icao"), first.alias("first"),
+                               F.coalesce(last, F.lit(never)).alias("last"))
+                       .where("icao IS NOT NULL AND first <= last")
+                       .groupBy("icao", "first").agg(F.max("last").alias("last")))
+    in_order = Window.partitionBy("icao").orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (entries.withColumn("opens", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+                   .withColumn("period", F.sum("opens").over(in_order))
+                   .groupBy("icao", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+                   .select("icao", F.date_from_unix_date("first").alias("authorised_from"),
+                           F.when(F.col("last") < never, F.date_from_unix_date("last")).alias("authorised_to")))
+
+
+def registry_authorisation_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry_authorisation_timeline(T.registry(spark, tables_dir))
+
+
 def source_manifest(landing: DataFrame, flights: DataFrame, registry: DataFrame) -> DataFrame:
     """Per landed file: kind, landing time and the records it delivered (0 if none)."""
     counts = (flights.select("landing_file", F.lit(1).alias("_f"), F.lit(0).alias("_r"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from aerolith import tables as T
 from aerolith.functions import (CANCELLED, FLOWN, NOT_INFORMED, normalise_status,
                                 standard_code, standard_flight_number, trim_ws)
+from aerolith.operators.ranking import latest_per_key
+from aerolith.session import work_dir
 
 KEY = T.FLIGHT_KEY
 DATA = T.FLIGHT_DATA_COLUMNS
@@ -242,9 +244,39 @@ def clean_flights(flights: DataFrame) -> DataFrame:
     return flights.where(F.size(flight_rule_reasons(flights)) == 0)
 
 
+# ---------------------------------------------------------------- curated table
+
+
+def flights_curated(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFrame:
+    """Write the latest sound version of each flight, and quarantine all broken rows.
+
+    Rows are checked after standardising; a missing flight number also breaks a row.  Below
+    ``out_dir``, ``quarantine`` gets the broken rows as received with their ``reasons``, and
+    ``flights`` the curated table, which is returned.
+    """
+    standard = flights.select(
+        F.struct(*T.FLIGHT_COLUMNS).alias("received"),
+        *[standard_code(F.col(c)).alias(c) for c in ("airline_icao", "origin_icao", "dest_icao")],
+        standard_flight_number(F.col("flight_number")).alias("flight_number"),
+        normalise_status(F.col("situation")).alias("situation"),
+        *[c for c in T.FLIGHT_COLUMNS
+          if c not in ("airline_icao", "origin_icao", "dest_icao", "flight_number", "situation")])
+    unnumbered = F.when(F.col("flight_number").isNull(), F.array(F.lit("missing_flight_number"))).otherwise(
+        F.array().cast("array<string>"))
+    checked = standard.withColumn("reasons", F.concat(flight_rule_reasons(standard), unnumbered))
+    checked.where("size(reasons) > 0").select("received.*", "reasons").write.parquet(f"{out_dir}/quarantine")
+    latest_per_key(checked.where("size(reasons) = 0"), KEY, ["landed_at", "landing_file", "file_row"],
+                   NON_KEY_DATA + ["landing_file", "file_row", "landed_at"]).write.parquet(f"{out_dir}/flights")
+    return spark.read.parquet(f"{out_dir}/flights")
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def flights_curated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flights_curated(spark, T.flights(spark, tables_dir), work_dir(spark, "curated-flights"))
+
+
 def flights_standardised_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flights_standardised(T.flights(spark, tables_dir))
 

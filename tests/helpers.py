@@ -28,7 +28,7 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _canon(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float | np.floating):
         f = float(v)
@@ -55,8 +55,6 @@ def _canon(v):
         return dt.datetime(v.year, v.month, v.day).isoformat(sep=" ")
     if isinstance(v, list | tuple | np.ndarray):
         return tuple(_canon(x) for x in v)
-    if v is pd.NaT:
-        return None
     try:
         if pd.isna(v):
             return None

@@ -2,7 +2,7 @@
 
 import pytest
 
-from aerolith.plans import analytics, coverage, flights, sql_statement, registry
+from aerolith.plans import analytics, coverage, dimensions, flights, sql_statement, registry
 from tests.helpers import assert_same_rows, data_dir, duckdb_result
 
 JOBS = {
@@ -36,6 +36,10 @@ JOBS = {
     "airport_delay_summary": analytics.airport_delay_summary_job,
     "justification_breakdown": analytics.justification_breakdown_job,
     "route_punctuality": analytics.route_punctuality_job,
+    "delay_propagation": analytics.delay_propagation_job,
+    "leading_airline_restatements": analytics.leading_airline_restatements_job,
+    "flights_curated": flights.flights_curated_job,
+    "registry_authorisation_timeline": coverage.registry_authorisation_timeline_job,
     "airline_route_lifetimes": analytics.airline_route_lifetimes_job,
 }
 
@@ -45,3 +49,34 @@ JOBS = {
 def test_matches_sql_statement(spark, name, scale):
     folder = data_dir(scale)
     assert_same_rows(JOBS[name](spark, folder), duckdb_result(folder, sql_statement(name)))
+
+
+def test_names_as_of_departure(spark):
+    """Every flight keeps its row, with the names that plain lookups in the histories give."""
+    folder = data_dir("odd")
+    histories = {"airline_icao": dimensions.airline_registry_history_job(spark, folder).collect(),
+                 "airport": dimensions.airport_history_job(spark, folder).collect()}
+
+    def version(kind, code, due):
+        known = sorted((v for v in histories[kind] if v.icao == code), key=lambda v: v.version)
+        return next((v for v in reversed(known) if v.valid_from <= due), known[0] if known else None)
+
+    rows = analytics.flights_named_as_of_job(spark, folder).collect()
+    assert len(rows) == flights.flights_upsert_job(spark, folder).count()
+    for r in rows[::7]:
+        airline = version("airline_icao", r.airline_icao, r.scheduled_departure)
+        assert r.airline_name == (airline and airline.airline_name)
+        for end in ("origin", "dest"):
+            airport = version("airport", r[f"{end}_icao"], r.scheduled_departure)
+            assert (r[f"{end}_name"], r[f"{end}_state"]) == ((airport.name, airport.state) if airport else (None, None))
+
+
+def test_every_row_is_sound_or_in_quarantine(spark, tmp_path):
+    received = spark.read.parquet(f"{data_dir('odd')}/flight_records.parquet")
+    curated = flights.flights_curated(spark, received, str(tmp_path / "out"))
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert quarantine.where("size(reasons) = 0").count() == 0
+    assert quarantine.drop("reasons").exceptAll(received.select(*quarantine.drop("reasons").columns)).count() == 0
+    place = ["landing_file", "file_row"]
+    assert 0 < quarantine.count() < received.count()
+    assert curated.join(quarantine, place).count() == 0
