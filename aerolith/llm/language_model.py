@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .arrays import BYTE_CODES, MULTIPLIER, Spans, joined, scrambled, text_slices, words
+from .arrays import BYTE_CODES, MULTIPLIER, Spans, scrambled, text_slices, words
 from .blocks import bucket_edges, in_blocks
 from .toxicity import fold
 
@@ -79,18 +79,30 @@ def _tokens(table: pa.Table, text: str):
         yield first, codes, np.append(0, np.cumsum(count)), np.repeat(trained[first:first + len(count)], count)
 
 
-def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys and the sum of their counts."""
+def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, the sum of their counts, and which of them each given key is."""
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     key, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    return key, np.bincount(inverse, np.concatenate(counts), len(key)).astype(np.int64)
+    return key, np.bincount(inverse, np.concatenate(counts), len(key)).astype(np.int64), inverse
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on: small numbers then compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, dtype) -> list[np.ndarray]:
+    """The numbers in each row of a column of packed ones."""
+    size = np.dtype(dtype).itemsize
+    return [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, len(x) // size).T).view(dtype).ravel()
+            for x in column.to_pylist()]
 
 
 def _vocabulary(table: pa.Table, text: str) -> tuple[np.ndarray, np.ndarray]:
     """A block's distinct tokens and how often its training texts hold them."""
-    parts = [_added([codes], [trained]) for _, codes, _, trained in _tokens(table, text)]
-    return _added([k for k, _ in parts], [c for _, c in parts])
+    parts = [_added([codes], [trained])[:2] for _, codes, _, trained in _tokens(table, text)]
+    return _added([k for k, _ in parts], [c for _, c in parts])[:2]
 
 
 def _pairs(table: pa.Table, text: str, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +113,8 @@ def _pairs(table: pa.Table, text: str, vocabulary: np.ndarray) -> tuple[np.ndarr
         follows = np.ones(len(word), bool)
         follows[offsets[:-1]] = False
         at = np.flatnonzero(follows)
-        parts.append(_added([word[at - 1] << np.uint64(32) | word[at]], [trained[at]]))
-    return _added([k for k, _ in parts], [c for _, c in parts])
+        parts.append(_added([word[at - 1] << np.uint64(32) | word[at]], [trained[at]])[:2])
+    return _added([k for k, _ in parts], [c for _, c in parts])[:2]
 
 
 def _pair_keys(vocabulary: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -136,16 +148,15 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
         return pa.table({
             "bucket": pa.array(bucket.astype(np.int32)),
             "block": pa.array([table["block"][0].as_py()] * len(cuts), pa.int32()),
-            "keys": pa.array([key[a:b].tobytes() for a, b in cuts], pa.binary()),
-            "counts": pa.array([number[a:b].astype(np.uint32).tobytes() for a, b in cuts], pa.binary())})
+            "keys": pa.array([_packed(np.diff(key[a:b], prepend=np.uint64(0))) for a, b in cuts], pa.binary()),
+            "counts": pa.array([_packed(number[a:b].astype(np.uint32)) for a, b in cuts], pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
-        keys = joined(table["keys"], np.uint64)
-        key, inverse = np.unique(keys, return_inverse=True)
-        total = np.bincount(inverse, joined(table["counts"], np.uint32)).astype(np.int64)
+        asked = [np.cumsum(steps) for steps in _unpacked(table["keys"], np.uint64)]
+        key, total, inverse = _added(asked, _unpacked(table["counts"], np.uint32))
         of_words = total[key & IS_WORD == IS_WORD]
-        edge = np.append(0, np.cumsum([len(x) // 8 for x in table["keys"].to_pylist()]))
-        answer = [total[inverse[a:b]].tobytes() for a, b in zip(edge[:-1], edge[1:])]
+        edge = np.append(0, np.cumsum([len(x) for x in asked]))
+        answer = [_packed(total[inverse[a:b]]) for a, b in zip(edge[:-1], edge[1:])]
         rows = len(answer)
         return pa.table({  # the last row is for nobody: it tells the totals of the bucket
             "block": pa.array([*table["block"].to_pylist(), -1], pa.int32()),
@@ -159,7 +170,7 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
         vocabulary, _ = _vocabulary(left, text)
         pairs, _ = _pairs(left, text, vocabulary)
         tokens, types = (max(right[c].to_pylist()) for c in ("tokens", "types"))
-        answers = joined(right.filter(pa.compute.greater_equal(right["bucket"], 0)).sort_by("bucket")["counts"], np.int64)
+        answers = np.concatenate(_unpacked(right.sort_by("bucket")["counts"], np.int64))
         number = np.empty(len(answers), np.int64)
         number[np.argsort(np.append(vocabulary, _pair_keys(vocabulary, pairs)))] = answers
         counts, followed = number[:len(vocabulary)], number[len(vocabulary):]
