@@ -21,10 +21,11 @@ from pyspark.sql.types import StructType
 from aerolith.session import checkpoint_root
 
 from .arrays import text_slices, words
+from .near_duplicates import NGRAM, RECALL, SIMILARITY, _band_hashes, bands_for, ngrams
 
 SAMPLE_PER_LABEL = 4000  # labelled documents that the terms and weights are learned from, for each label
 MAX_TERMS = 300          # strongest terms kept
-TERM_SHARE = 0.04        # part of the toxic documents that must hold a term; copies share rarer words by chance
+MIN_HOLDERS = 5          # different toxic texts that must hold a term, in whatever language; near-copies count once
 STEM, MIN_SLIP = 4, 5    # shortest beginning of a word, and shortest term that may be misspelled
 WINDOW = 8               # words to each side that a match is judged by
 # Words that introduce a quotation, and words that address somebody, in the corpus languages.
@@ -165,16 +166,50 @@ def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(some[0].union(some[1])), "doc_id").select("text", "toxic")
 
 
+def _merge_copies(sample: DataFrame) -> DataFrame:
+    """``sample`` with ``doc``, one value for all texts that hang together by likely near-copies.
+
+    Texts that share a MinHash band count as copies; the few hashes of a sample are compared in one place.
+    """
+    bands, rows = bands_for(SIMILARITY, RECALL)
+    keyed = sample.withColumn("key", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+
+    def sign(batches):
+        for batch in batches:
+            for first, text, offsets in text_slices(batch.column(0)):
+                grams, until = ngrams(text, offsets, NGRAM)
+                hashes = _band_hashes(grams, until, bands, rows)
+                filled = np.flatnonzero(np.diff(until))
+                yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(first + filled)),
+                                                  pa.array([x.tobytes() for x in hashes], pa.binary())], ["key", "bands"])
+
+    signed = keyed.select("text", "key").mapInArrow(sign, "key string, bands binary").dropDuplicates(["key"]).toPandas()
+    hashes = np.frombuffer(b"".join(signed["bands"]), np.uint64).reshape(-1, bands)
+    groups = [np.unique(column, return_inverse=True)[1] for column in hashes.T]
+    label, before = np.arange(len(signed)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        for group in groups:
+            least = np.full(len(label), len(label))
+            np.minimum.at(least, group, label)
+            label = least[group]
+    names = sample.sparkSession.createDataFrame(
+        list(zip(signed["key"].tolist(), label.tolist())), "key string, label long")
+    return keyed.join(F.broadcast(names), "key", "left").select(
+        "toxic", "text", F.coalesce(F.col("label").cast("string"), "key").alias("doc"))
+
+
 def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[str], list[str]]:
     """Terms that mark toxic texts, and words of other texts that are one slip away from a term.
 
-    A beginning counts as a term if it marks toxic texts with many different endings.
+    A beginning counts as a term if it marks toxic texts with many different endings.  Texts
+    that are near-copies of each other count as one, as they share rare words by chance.
     """
     sample = sample.dropDuplicates()
+    merged = _merge_copies(sample)
     bare = F.expr("transform(split(lower(text), '[ \\t\\n\\u000B\\f\\r]+'), x -> regexp_replace(x, '^\\\\p{Punct}+|\\\\p{Punct}+$', ''))")
-    tokens = sample.select("toxic", F.monotonically_increasing_id().alias("doc"),
-                           F.explode(F.array_distinct(bare)).alias("word")).where("length(word) between 3 and 40")
-    size = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
+    tokens = merged.select("toxic", "doc", F.explode(F.array_distinct(bare)).alias("word")).where("length(word) between 3 and 40")
+    size = {r[0]: r[1] for r in merged.groupBy("toxic").agg(F.countDistinct("doc")).collect()}
     if not size.get(1):
         return [], []
     stems = tokens.select("toxic", "doc", "word", F.explode(F.expr(
@@ -183,7 +218,7 @@ def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[str
     counted = (stems.groupBy("term", "doc", "toxic").agg(F.min("word").alias("word"))
                     .groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"),
                                          F.min("word").alias("a"), F.max("word").alias("b")))
-    strong = (F.col("bad") >= F.lit(max(5, TERM_SHARE * size[1]))) & (
+    strong = (F.col("bad") >= F.lit(MIN_HOLDERS)) & (
         F.col("bad") / size[1] >= 50 * (F.col("good") + 0.5) / (size.get(0, 0) + 1))
     # A whole word needs no stem: a beginning only counts if its words differ.
     ranked = (counted.where(strong & (~F.endswith("term", F.lit("*")) | (F.col("a") != F.col("b"))))
@@ -196,7 +231,7 @@ def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[str
         whole = max((count[x] for x in exact if x.startswith(stem)), default=0)
         if any(k.endswith("*") and stem.startswith(k[:-1]) for k in kept):
             continue
-        if term.endswith("*") and whole > 0.5 * count[term]:
+        if term.endswith("*") and whole > 0.5 * count[term] and count[term] - whole < max(MIN_HOLDERS, 0.2 * whole):
             continue  # mostly one word, which is a term of its own
         kept.append(term)
     kept = sorted(kept, key=lambda x: (-count[x], x))[:max_terms]

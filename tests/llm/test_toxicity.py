@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from aerolith.llm.toxicity import SLIP, TERM, TermAutomaton, context_weight, score, toxicity_job
+from aerolith.llm.toxicity import SLIP, TERM, TermAutomaton, context_weight, learn_terms, score, toxicity_job
 from tests.helpers import data_dir
 
 
@@ -44,12 +44,26 @@ def test_quotation_counts_less():
 def test_scores_on_held_out_documents(spark):
     folder = data_dir("sf0.1")
     rows = (toxicity_job(spark, folder).where("held_out")
-            .join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas())
+            .join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+            .join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id").toPandas())
     bad, good = rows[rows.toxic == 1].score.to_numpy(), rows[rows.toxic == 0].score.to_numpy()
     # Some documents kept their label although their text was replaced by noise: no text can tell.
     assert (bad[:, None] > good).mean() + 0.5 * (bad[:, None] == good).mean() > 0.95
     assert (good < 0.5).mean() > 0.99
     assert (rows.predicted == rows.toxic).mean() > 0.97
+    recall = rows[rows.toxic == 1].groupby("lang").predicted.mean()
+    assert len(recall) == 4 and (recall > 0.6).all(), recall
+
+
+def test_terms_of_a_small_language_count_and_those_of_copies_do_not(spark):
+    # Made-up texts: "zwolp" marks 6 of 406 toxic texts, "kwimt" stands in 30 near-copies of one.
+    rng = random.Random(3)
+    text = lambda *more: " ".join([*("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(40)), *more])
+    copied = text("kwimt")
+    toxic = [text("grunk") for _ in range(400)] + [text("zwolp") for _ in range(6)] + [f"{copied} {i}" for i in range(30)]
+    rows = [(t, 1) for t in toxic] + [(text(), 0) for _ in range(2000)]
+    terms, _ = learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"grunk", "zwolp"} <= set(terms) and not any("kwimt".startswith(t.rstrip("*")) for t in terms)
 
 
 def test_odd_rows(spark):
