@@ -1,7 +1,8 @@
 """Find benchmark questions in a corpus, also with other numbers, names or units.
 
 Texts are brought to templates: numbers, names inside sentences, and units after
-numbers become typed placeholders.  Windows of template words are joined by hash
+numbers become typed placeholders.  A capitalised word that begins a sentence may be a
+name or not, so there are two templates of such texts, one for each reading.  Windows of template words are joined by hash
 with those of the benchmark.  Where a window has placeholders, their values must
 be used alike on both sides: where the question repeats a value, the document
 repeats one too, and different values stay different.
@@ -23,21 +24,30 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "o
          "meters", "metres", "kilometers", "miles", "feet", "inches", "grams", "kilograms", "pounds", "liters", "litres",
          "dollars", "euros", "cents", "percent", "degrees", "mph"]
 # Control characters but white space and the marks below, ASCII punctuation, and that of other scripts, as ranges.
-PUNCTUATION = (r"\x00\x03-\x08\x0E-\x1F!-/:-@\[-`{-~\u0080-\u009F\u00A1-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF"
+PUNCTUATION = (r"\x00\x04-\x08\x0E-\x1F!-/:-@\[-`{-~\u0080-\u009F\u00A1-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF"
                r"\u00D7\u00F7\u2010-\u205E\u3001-\u3003\u3008-\u3011")
 # Marks in front of words that are placeholders; like digits they sort before all letters.
-_NAME, _UNIT = "\x01", "\x02"
+_NAME, _UNIT, _FIRST = "\x01", "\x02", "\x03"
 
 
 def marked_words(text: Column) -> Column:
-    """Words in lower case without punctuation; names and units carry a mark in front."""
+    """Words in lower case without punctuation; names, units and capitalised first words carry a mark in front."""
     # Both patterns begin with the space itself: other characters are passed over at little cost.
     plain = F.regexp_replace(text, r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )", " " + _NAME)
+    plain = F.regexp_replace(plain, rf"(\p{{Lu}})(?=\p{{Ll}})(?<=(?:^|[ \n\t\r\x0B\f\u00A0])[{PUNCTUATION}]{{0,3}}\p{{Lu}})", _FIRST + "$1")
     plain = F.regexp_replace(plain, rf" (?<=[0-9] )(?=(?:{'|'.join(UNITS)})\b)", " " + _UNIT)
     plain = F.regexp_replace(F.lower(plain), f"[{PUNCTUATION}]+", "")
     return F.filter(F.split(plain, r"[ \n\t\r\x0B\f\u00A0]"), lambda word: word != "")
 
 
+def readings(words: Column) -> Column:
+    """The marked words with capitalised first words as ordinary words, and, if there are any, also as names."""
+    first = lambda word: word.startswith(_FIRST)
+    return F.array_distinct(F.array(*(
+        F.transform(words, lambda word: F.when(first(word), F.concat(F.lit(mark), F.substring(word, 2, 1 << 30))).otherwise(word))
+        for mark in ("", _NAME))))
+
+
 def template_windows(texts: DataFrame, words: str, size: int) -> DataFrame:
     """The ``hash`` of every window of ``size`` template words and its place ``at``, beside the other columns.
 
@@ -78,10 +88,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     placeholders.  Null or empty texts, and texts and items shorter than ``window`` words, match
     nothing.
     """
-    def cut(words: str, at: Column) -> Column:
+    def cut(words: Column | str, at: Column) -> Column:
         return F.slice(words, at + 1, window)
 
-    questions = benchmark.select(F.col(item_id).alias("item_id"), marked_words(F.col(item_text)).alias("words"))
+    questions = benchmark.select(F.col(item_id).alias("item_id"), F.explode(readings(marked_words(F.col(item_text)))).alias("words"))
     items = (template_windows(questions.select("item_id", "words", F.col("words").alias("all")), "words", window)
              .where("hash is not null").select("item_id", "hash", cut("all", F.col("at")).alias("words"))
              .where(F.size(F.filter("words", lambda word: word >= ":")) >= MIN_LITERALS)
@@ -92,12 +102,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     # A leak is a matter of the text alone, so equal texts are looked at once.
     key = F.md5(F.col(text).cast("binary")).alias("_key")
     texts = docs.select(key, F.col(text).alias("text"))
-    hits = (template_windows(texts.select("_key", marked_words(F.col("text")).alias("words")), "words", window)
+    read = texts.select("_key", F.posexplode(readings(marked_words(F.col("text")))).alias("reading", "words"))
+    hits = (template_windows(read, "words", window)
             .join(hashes, "hash")
-            .groupBy("_key").agg(F.collect_set(F.struct("at", "hash")).alias("hits")))
-    leaks = (texts.join(hits, "_key").select("_key", "hits", marked_words(F.col("text")).alias("words"))
+            .groupBy("_key").agg(F.collect_set(F.struct("reading", "at", "hash")).alias("hits")))
+    leaks = (texts.join(hits, "_key").select("_key", "hits", readings(marked_words(F.col("text"))).alias("readings"))
              .select("_key", F.explode(F.transform("hits", lambda hit: F.struct(
-                 hit["at"].alias("at"), hit["hash"].alias("hash"), cut("words", hit["at"]).alias("words")))).alias("hit"))
+                 hit["at"].alias("at"), hit["hash"].alias("hash"),
+                 cut(F.get("readings", hit["reading"]), hit["at"]).alias("words")))).alias("hit"))
              .select("_key", "hit.*").withColumn("use", _slot_use(F.col("words")))
              .join(items, ["hash", "use"])
              .groupBy("_key").agg(F.min("item_id").alias("item_id"), F.countDistinct("at").alias("n_windows")))

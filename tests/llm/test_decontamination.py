@@ -28,6 +28,15 @@ def test_values_may_differ_but_not_their_use(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_names_at_the_start_of_sentences(spark):
+    question = "Tom has 3 apples. Tom buys 5 more. How many apples does Tom have?"
+    texts = [question.replace("Tom", "Sam"), "So:\n" + question.replace("Tom", "Ann").replace("5", "8"),
+             "Tom has 3 apples. Tom sells 2 of them. Many apples does Tom not have."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(1, question)], "item_id int, text string")
+    assert sorted(r.doc_id for r in find_leaks(docs, items).collect()) == [0, 1]
+
+
 def test_verbatim_passages_in_tables(spark):
     plain = lambda t: re.sub(r"[^\w\s]", "", (t or "").lower()).split()
     for scale in ("sf0.01", "odd"):
