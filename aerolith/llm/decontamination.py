@@ -7,6 +7,9 @@ with those of the benchmark.  Where a window has placeholders, their values must
 be used alike on both sides: where the question repeats a value, the document
 repeats one too, and different values stay different.
 
+Questions that are too short for a window, have too few words besides placeholders, or are
+written without spaces are looked for word by word (or character by character) as a whole.
+
 Everything runs as DataFrame expressions.
 """
 
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 
 WINDOW = 10
 MIN_LITERALS = 6
+ANCHOR = 8       # first words of a whole question that are joined by hash, before the rest is compared
+WHOLE_TEXT = 4   # questions with fewer words only match texts that hold nothing else: any text may hold these words
 BROADCAST_WINDOWS = 500_000  # at 64 bytes each, 32 MB
 # Units of measure that follow a number, in lower case.
 UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "oz", "lb", "lbs", "ml", "cl", "l",
@@ -26,6 +31,9 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "o
 # Control characters but white space and the marks below, ASCII punctuation, and that of other scripts, as ranges.
 PUNCTUATION = (r"\x00\x04-\x08\x0E-\x1F!-/:-@\[-`{-~\u0080-\u009F\u00A1-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF"
                r"\u00D7\u00F7\u2010-\u205E\u3001-\u3003\u3008-\u3011")
+# Scripts without spaces between words, and the wide forms of punctuation that they use.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+WIDE = r"\uFF01-\uFF0F\uFF1A-\uFF20\uFF3B-\uFF40\uFF5B-\uFF65"
 # Marks in front of words that are placeholders; like digits they sort before all letters.
 _NAME, _UNIT, _FIRST = "\x01", "\x02", "\x03"
 
@@ -48,14 +56,16 @@ def readings(words: Column) -> Column:
         for mark in ("", _NAME))))
 
 
-def template_windows(texts: DataFrame, words: str, size: int) -> DataFrame:
+def template_windows(texts: DataFrame, words: str, size: int, exact: bool = False) -> DataFrame:
     """The ``hash`` of every window of ``size`` template words and its place ``at``, beside the other columns.
 
     Hashes of 1, 2, 4 ... words are built from pairs of neighbours, so the work for a word
     does not grow with the size of the window.  ``words`` is dropped: it would be copied for
-    every window.
+    every window.  With ``exact``, words are taken as they are.
     """
     def template(word: Column) -> Column:
+        if exact:
+            return word
         return F.when(word >= ":", word).when(word >= "0", "0").otherwise(F.substring(word, 1, 1))
 
     others = [c for c in texts.columns if c != words]
@@ -72,6 +82,38 @@ def template_windows(texts: DataFrame, words: str, size: int) -> DataFrame:
     return step.select(*others, F.posexplode_outer("_hashes").alias("at", "hash"))
 
 
+def plain_words(text: Column) -> Column:
+    """Words in lower case without punctuation; where a script has no spaces, every character is a word."""
+    plain = F.regexp_replace(F.lower(text), f"[\\x01\\x02{PUNCTUATION}{WIDE}]+", "")
+    return F.filter(F.split(F.regexp_replace(plain, UNSPACED, " $0 "), r"[ \n\t\r\x0B\f\u00A0\u3000]"), lambda word: word != "")
+
+
+def whole_matches(texts: DataFrame, questions: DataFrame) -> DataFrame | None:
+    """``_key``, ``item_id`` and place ``at`` of the ``questions`` that ``texts`` hold as a whole, word by word.
+
+    The first words of a question are joined by hash, then all its words are compared.
+    """
+    asked = (questions.select("item_id", plain_words(F.col("text")).alias("asked")).where("size(asked) > 0")
+             .groupBy("asked").agg(F.min("item_id").alias("item_id")))
+    width = F.least(F.size("asked"), F.lit(ANCHOR))
+    found = None
+    for size, short in sorted(tuple(r) for r in asked.select(width, F.size("asked") < WHOLE_TEXT).distinct().collect()):
+        some = asked.where(width == size)
+        anchors = (template_windows(some.select("asked", "item_id", F.slice("asked", 1, size).alias("words")), "words", size, exact=True)
+                   .select("hash", "asked", "item_id"))
+        words = texts.select("_key", plain_words(F.col("text")).alias("words"))
+        if short:
+            words = words.where(F.size("words") == size)
+        hits = (template_windows(words, "words", size, exact=True).join(anchors.select("hash").distinct(), "hash")
+                .groupBy("_key").agg(F.collect_set(F.struct("at", "hash")).alias("hits")))
+        matches = (texts.join(hits, "_key").select("_key", "hits", plain_words(F.col("text")).alias("words"))
+                   .select("_key", "words", F.explode("hits").alias("hit")).select("_key", "words", "hit.*")
+                   .join(anchors, "hash").where(F.slice("words", F.col("at") + 1, F.size("asked")) == F.col("asked"))
+                   .select("_key", "item_id", "at"))
+        found = matches if found is None else found.union(matches)
+    return found
+
+
 def _slot_use(words: Column) -> Column:
     """For each placeholder, which one of the window first had its value."""
     slots = F.filter(words, lambda word: word < ":")
@@ -85,17 +127,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     Returns the columns of ``docs`` but for ``text``, ``item_id`` (the smallest of the matching
     items) and ``n_windows`` (matching windows), one row for each affected row.  Columns of
     ``docs`` with these names are replaced.  A window needs ``MIN_LITERALS`` words that are no
-    placeholders.  Null or empty texts, and texts and items shorter than ``window`` words, match
-    nothing.
+    placeholders; items without such a window match as a whole, with their own values.  Items
+    of fewer than ``WHOLE_TEXT`` words only match texts that hold nothing else.  Null or empty
+    texts and items match nothing.
     """
     def cut(words: Column | str, at: Column) -> Column:
         return F.slice(words, at + 1, window)
 
-    questions = benchmark.select(F.col(item_id).alias("item_id"), F.explode(readings(marked_words(F.col(item_text)))).alias("words"))
-    items = (template_windows(questions.select("item_id", "words", F.col("words").alias("all")), "words", window)
-             .where("hash is not null").select("item_id", "hash", cut("all", F.col("at")).alias("words"))
-             .where(F.size(F.filter("words", lambda word: word >= ":")) >= MIN_LITERALS)
-             .groupBy("hash", _slot_use(F.col("words")).alias("use")).agg(F.min("item_id").alias("item_id")))
+    questions = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).where("text is not null")
+    read = questions.select("item_id", "text", F.explode(readings(marked_words(F.col("text")))).alias("words"))
+    usable = (template_windows(read.withColumn("all", F.col("words")), "words", window)
+              .where("hash is not null").select("item_id", "text", "hash", cut("all", F.col("at")).alias("words"))
+              .where(F.size(F.filter("words", lambda word: word >= ":")) >= MIN_LITERALS))
+    items = (usable.groupBy("hash", _slot_use(F.col("words")).alias("use")).agg(F.min("item_id").alias("item_id")))
     hashes = items.select("hash").distinct()
     if items.count() <= BROADCAST_WINDOWS:
         items, hashes = F.broadcast(items), F.broadcast(hashes)
@@ -111,7 +155,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
                  hit["at"].alias("at"), hit["hash"].alias("hash"),
                  cut(F.get("readings", hit["reading"]), hit["at"]).alias("words")))).alias("hit"))
              .select("_key", "hit.*").withColumn("use", _slot_use(F.col("words")))
-             .join(items, ["hash", "use"])
+             .join(items, ["hash", "use"]).select("_key", "item_id", "at"))
+    whole = whole_matches(texts, questions.join(usable.select("text").distinct(), "text", "left_anti"))
+    leaks = ((leaks if whole is None else leaks.union(whole))
              .groupBy("_key").agg(F.min("item_id").alias("item_id"), F.countDistinct("at").alias("n_windows")))
     names = [c for c in docs.columns if c not in (text, "item_id", "n_windows")]
     return docs.select(key, *names).join(leaks, "_key").select(*names, "item_id", "n_windows")

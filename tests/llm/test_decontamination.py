@@ -37,6 +37,19 @@ def test_names_at_the_start_of_sentences(spark):
     assert sorted(r.doc_id for r in find_leaks(docs, items).collect()) == [0, 1]
 
 
+def test_questions_without_a_window_match_as_a_whole(spark):
+    # Made-up questions: short, nearly all numbers, without spaces, longer than an anchor, and a single word.
+    asked = ["What is 17 times 23?", "Add 1 2 3 4 5 6 7 8 9 10 11 12", "小明有三个苹果，他又买了五个，一共有几个？", "Why?",
+             "who was the first of them to go?"]
+    leaks = [f"before it, {q.lower()} And after" for q in asked[:3] + asked[4:]] + ["今天的题目：" + asked[2] + "请回答。", "why"]
+    clean = ["what is 17 times 24", "Add 1 2 3 4 5 6 7 8 9 10 11 13", "小明有三个苹果，他又买了六个，一共有几个？", "and why not",
+             "who was the first of them to stay"]
+    docs = spark.createDataFrame(list(enumerate(leaks + clean)), "doc_id int, text string")
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id int, text string")
+    found = {r.doc_id: r.item_id for r in find_leaks(docs, items).collect()}
+    assert found == {0: 0, 1: 1, 2: 2, 3: 4, 4: 2, 5: 3}
+
+
 def test_verbatim_passages_in_tables(spark):
     plain = lambda t: re.sub(r"[^\w\s]", "", (t or "").lower()).split()
     for scale in ("sf0.01", "odd"):
