@@ -1,12 +1,11 @@
-"""Remove passages of words that an earlier document already holds, by seed and extend.
+"""Remove passages of words that an earlier document already holds, found by shared seeds.
 
 Documents are joined on winnowed seeds: the smallest fingerprint of 25 words in
-every window of 50 (see ``repeats``).  Where a seed is shared, its matches are
-extended to both sides, word by word, for all documents of the seed at once:
-each step tells documents apart that differ in the next word, so no pair of
-documents is ever formed.  Matches that reach 50 words are kept, and
-overlapping ones grow together into maximal repeats, which are removed from
-every document but the one with the smallest id.
+every window of 50 (see ``repeats``).  Where a seed is shared, the windows of 50
+words around it are compared by one fingerprint each, for all documents of the
+seed at once, so no pair of documents is ever formed.  Equal windows are
+repeats, and overlapping ones grow together into maximal repeats, which are
+removed from every document but the one with the smallest id.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ RESULT = StructType().add("kept", "string").add("n_words", "integer").add("remov
 
 
 class ExtendedSeeds:
-    """Windows of words, compared by extending from the seed that they share."""
+    """Windows of words around a shared seed, compared by their fingerprints."""
 
     body_type = np.uint64
 
@@ -39,12 +38,7 @@ class ExtendedSeeds:
         return run.astype(np.int64)
 
     def bodies(self, text, spans: Spans, start, run):
-        """How far each match extends: one fingerprint for every window around the seed.
-
-        A window reaches some words to the left of the seed and the others to the right; its
-        fingerprint is that of the whole stretch, so equal values mean that the match extends
-        at least that far to both sides.
-        """
+        """One fingerprint for every full window around the seed; equal windows have equal ones."""
         first = ragged(start, self.body_items(run))
         return scrambled(spans.of(first, first + self.window) ^ np.uint64(self.window))
 
