@@ -10,34 +10,35 @@ texts, and ``PHRASES`` are always reported, whatever else covers them.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 # label | words of which any match holds one | pattern
 NAMES = r"""
-agpl-3.0-or-later | affero agpl agplv3 | (gnu )?(affero general public license|agpl) ?(version |v)?3( 0)? (or later|or any later version|or at your option any later version)
-agpl-3.0 | affero agpl agplv3 | (gnu )?(affero general public license|agpl) ?(version |v)?3( 0)?( only)?
-agpl-1.0 | affero agpl | (affero general public license|agpl) ?(version |v)?1( 0)?
+agpl-3.0-or-later | affero agpl | (gnu )?(affero general public license|agpl)( version |( v ?)|v| )?3( 0)? (or later|or any later version|or at your option any later version)
+agpl-3.0 | affero agpl | (gnu )?(affero general public license|agpl)( version |( v ?)|v| )?3( 0)?( only)?
+agpl-1.0 | affero agpl | (affero general public license|agpl)( version |( v ?)|v| )?1( 0)?
 agpl | affero agpl | (gnu )?affero general public license|(gnu )?agpl
-lgpl-3.0-or-later | lesser lgpl lgplv3 | (gnu )?(lesser general public license|lgpl) ?(version |v)?3( 0)? (or later|or any later version|or at your option any later version)
-lgpl-3.0 | lesser lgpl lgplv3 | (gnu )?(lesser general public license|lgpl) ?(version |v)?3( 0)?( only)?
-lgpl-2.1-or-later | lesser lgpl | (gnu )?(lesser general public license|lgpl) ?(version |v)?2 1 (or later|or any later version|or at your option any later version)
-lgpl-2.1 | lesser lgpl | (gnu )?(lesser general public license|lgpl) ?(version |v)?2 1( only)?
-lgpl-2.0 | library lgpl lgplv2 | (gnu )?(library general public license|lgpl) ?(version |v)?2( 0)?( only)?
+lgpl-3.0-or-later | lesser lgpl | (gnu )?(lesser general public license|lgpl)( version |( v ?)|v| )?3( 0)? (or later|or any later version|or at your option any later version)
+lgpl-3.0 | lesser lgpl | (gnu )?(lesser general public license|lgpl)( version |( v ?)|v| )?3( 0)?( only)?
+lgpl-2.1-or-later | lesser lgpl | (gnu )?(lesser general public license|lgpl)( version |( v ?)|v| )?2 1 (or later|or any later version|or at your option any later version)
+lgpl-2.1 | lesser lgpl | (gnu )?(lesser general public license|lgpl)( version |( v ?)|v| )?2 1( only)?
+lgpl-2.0 | library lgpl | (gnu )?(library general public license|lgpl)( version |( v ?)|v| )?2( 0)?( only)?
 lgpl | lesser library lgpl | (gnu )?(lesser|library) general public license|(gnu )?lgpl
-gpl-3.0-or-later | general gpl gplv3 | (gnu )?(general public license|gpl) ?(version |v)?3( 0)? (or later|or any later version|or at your option any later version)
-gpl-3.0 | general gpl gplv3 | (gnu )?(general public license|gpl) ?(version |v)?3( 0)?( only)?
-gpl-2.0-or-later | general gpl gplv2 | (gnu )?(general public license|gpl) ?(version |v)?2( 0)? (or later|or any later version|or at your option any later version)
-gpl-2.0-with-classpath | classpath | (gnu )?(general public license|gpl) ?(version |v)?2( 0)? with( the)? classpath exception
-gpl-2.0 | general gpl gplv2 | (gnu )?(general public license|gpl) ?(version |v)?2( 0)?( only)?
-gpl-1.0 | general gpl gplv1 | (gnu )?(general public license|gpl) ?(version |v)?1( 0)?( only)?
+gpl-3.0-or-later | general gpl | (gnu )?(general public license|gpl)( version |( v ?)|v| )?3( 0)? (or later|or any later version|or at your option any later version)
+gpl-3.0 | general gpl | (gnu )?(general public license|gpl)( version |( v ?)|v| )?3( 0)?( only)?
+gpl-2.0-or-later | general gpl | (gnu )?(general public license|gpl)( version |( v ?)|v| )?2( 0)? (or later|or any later version|or at your option any later version)
+gpl-2.0-with-classpath | classpath | (gnu )?(general public license|gpl)( version |( v ?)|v| )?2( 0)? with( the)? classpath exception
+gpl-2.0 | general gpl | (gnu )?(general public license|gpl)( version |( v ?)|v| )?2( 0)?( only)?
+gpl-1.0 | general gpl | (gnu )?(general public license|gpl)( version |( v ?)|v| )?1( 0)?( only)?
 gpl | gpl gnu | gnu general public license|(gnu )?gpl
-gfdl-1.3 | documentation gfdl | (gnu )?(free documentation license|gfdl) ?(version |v)?1 3
-gfdl-1.2 | documentation gfdl | (gnu )?(free documentation license|gfdl) ?(version |v)?1 2
+gfdl-1.3 | documentation gfdl | (gnu )?(free documentation license|gfdl)( version |( v ?)|v| )?1 3
+gfdl-1.2 | documentation gfdl | (gnu )?(free documentation license|gfdl)( version |( v ?)|v| )?1 2
 gfdl | documentation gfdl | (gnu )?free documentation license|gfdl
 apache-2.0-with-llvm | llvm | apache (license )?(version |v)?2 0 with( the)? llvm exceptions?
-apache-2.0 | apache | apache( software)?( license)?( version| v)? ?2( 0)?
-apache-1.1 | apache | apache( software)?( license)?( version| v)? ?1 1
-apache-1.0 | apache | apache( software)?( license)?( version| v)? ?1 0
+apache-2.0 | apache | apache( software)?( license)?( version |( v ?)|v| )?2( 0)?
+apache-1.1 | apache | apache( software)?( license)?( version |( v ?)|v| )?1 1
+apache-1.0 | apache | apache( software)?( license)?( version |( v ?)|v| )?1 0
 apache | apache | apache( software)? license
 mit-0 | mit | mit 0|mit no attribution( license)?
 mit-modern | mit | mit modern variant
@@ -50,27 +51,27 @@ bsd-2-clause-patent | bsd | bsd (2 clause )?(plus )?patent( license)?
 bsd-2-clause | bsd | (simplified|freebsd|2 clause|two clause) bsd( license)?|bsd 2 clause( license)?
 0bsd | 0bsd bsd | 0bsd|(zero clause|0 clause) bsd( license)?|bsd zero clause( license)?
 bsd | bsd | bsd (style )?license|bsd licensed
-isc | isc | (the )?isc license|internet systems consortium license
-mpl-2.0-no-copyleft | mozilla mpl | (mozilla public license|mpl) ?(version |v)?2 0 no copyleft exception
-mpl-2.0 | mozilla mpl | (mozilla public license|mpl) ?(version |v)?2( 0)?
-mpl-1.1 | mozilla mpl | (mozilla public license|mpl) ?(version |v)?1 1
-mpl-1.0 | mozilla mpl | (mozilla public license|mpl) ?(version |v)?1 0
+isc | isc consortium | (the )?isc license|internet systems consortium license
+mpl-2.0-no-copyleft | mozilla mpl | (mozilla public license|mpl)( version |( v ?)|v| )?2 0 no copyleft exception
+mpl-2.0 | mozilla mpl | (mozilla public license|mpl)( version |( v ?)|v| )?2( 0)?
+mpl-1.1 | mozilla mpl | (mozilla public license|mpl)( version |( v ?)|v| )?1 1
+mpl-1.0 | mozilla mpl | (mozilla public license|mpl)( version |( v ?)|v| )?1 0
 mpl | mozilla | mozilla public license
-epl-2.0 | eclipse epl | (eclipse public license|epl) ?(version |v)?2( 0)?
-epl-1.0 | eclipse epl | (eclipse public license|epl) ?(version |v)?1( 0)?
+epl-2.0 | eclipse epl | (eclipse public license|epl)( version |( v ?)|v| )?2( 0)?
+epl-1.0 | eclipse epl | (eclipse public license|epl)( version |( v ?)|v| )?1( 0)?
 epl | eclipse | eclipse public license
 edl-1.0 | eclipse | eclipse distribution license( version| v)?( 1 0)?
-eupl-1.2 | eupl union | (european union public licen[cs]e|eupl) ?(version |v)?1 2
-eupl-1.1 | eupl union | (european union public licen[cs]e|eupl) ?(version |v)?1 1
+eupl-1.2 | eupl union | (european union public licen[cs]e|eupl)( version |( v ?)|v| )?1 2
+eupl-1.1 | eupl union | (european union public licen[cs]e|eupl)( version |( v ?)|v| )?1 1
 eupl | eupl union | european union public licen[cs]e|eupl
-cddl-1.1 | cddl development | (common development and distribution license|cddl) ?(version |v)?1 1
-cddl-1.0 | cddl development | (common development and distribution license|cddl) ?(version |v)?1( 0)?
+cddl-1.1 | cddl development | (common development and distribution license|cddl)( version |( v ?)|v| )?1 1
+cddl-1.0 | cddl development | (common development and distribution license|cddl)( version |( v ?)|v| )?1( 0)?
 cddl | cddl development | common development and distribution license|cddl
 cpl-1.0 | common | common public license( version| v)?( 1 0)?
 ipl-1.0 | ibm | ibm public license( version| v)?( 1 0)?
 cpal-1.0 | attribution cpal | (common public attribution license|cpal)( version| v)?( 1 0)?
-artistic-2.0 | artistic | artistic license ?(version |v)?2( 0)?|artistic 2 0
-artistic-1.0 | artistic | artistic license ?(version |v)?1( 0)?|artistic 1 0
+artistic-2.0 | artistic | artistic license( version |( v ?)|v| )?2( 0)?|artistic 2 0
+artistic-1.0 | artistic | artistic license( version |( v ?)|v| )?1( 0)?|artistic 1 0
 artistic | artistic | (the )?(perl )?artistic license
 bsl-1.0 | boost | boost software license( version| v)?( 1 0)?
 busl-1.1 | business | business source license( version| v)?( 1 1)?
@@ -79,9 +80,9 @@ elastic-2.0 | elastic | elastic license( version| v)?( ?2( 0)?)?
 commons-clause | clause | commons clause( license condition)?
 polyform-noncommercial | polyform | polyform noncommercial( license)?( 1 0 0)?
 polyform-small-business | polyform | polyform small business( license)?( 1 0 0)?
-zlib-acknowledgement | zlib | zlib libpng( license)? with acknowledg[e]?ment
+zlib-acknowledgement | zlib | zlib libpng( license)? with acknowledge?ment
 zlib | zlib | zlib( libpng)? license
-libpng | libpng | (png reference library|libpng) license( version| v)?( 2)?
+libpng | libpng png | (png reference library|libpng) license( version| v)?( 2)?
 unlicense | unlicense | (the )?unlicense
 wtfpl | wtfpl fuck | wtfpl|do what the fuck you want to public license
 beerware | beerware beer | (the )?beer ?ware license
@@ -147,18 +148,18 @@ public-domain | domain | (released|dedicated|placed|donated) (in|in ?to|to) the
 SENTENCES = r"""
 mit | deal | permission is hereby granted free of charge to any person obtaining a copy of this software .{0,200}?to deal in the software without restriction
 isc | fee | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
-bsd | redistributions | redistributions? (and use )?(of|in) source (code|and binary forms) (must retain|with or without modification)
+bsd | redistribution redistributions | redistributions? (and use )?(of|in) source (code|and binary forms) (must retain|with or without modification)
 zlib | misrepresented | the origin of this software must not be misrepresented
 unlicense | unencumbered | this is free and unencumbered software released into the public domain
 gpl | redistribute | you can redistribute it and or modify it under the terms of the gnu general public license
 lgpl | redistribute | you can redistribute it and or modify it under the terms of the gnu (lesser|library) general public license
 agpl | redistribute | you can redistribute it and or modify it under the terms of the gnu affero general public license
 apache-2.0 | compliance | you may not use this file except in compliance with the license
-public-domain | copyright | no (known )?copyright( restrictions)?|no rights reserved
+public-domain | copyright rights | no (known )?copyright( restrictions)?|no rights reserved
 proprietary | proprietary | (this (software|document|work|material) is |confidential and )proprietary( and confidential)?
 proprietary | permission | (no part of this|may not be) .{0,80}?(reproduced|copied|distributed) .{0,120}?without( the)?( prior)?( express)?( written)? permission
 proprietary | unauthori[sz]ed | unauthori[sz]ed (copying|reproduction|distribution|use) .{0,60}?is( strictly)? prohibited
-non-commercial | commercial | (for|limited to) (personal and )?non ?commercial (use|purposes) only|commercial use is (not permitted|prohibited)
+non-commercial | commercial noncommercial | (for|limited to) (personal and )?non ?commercial (use|purposes) only|commercial use is (not permitted|prohibited)
 copyright | copyright | copyright( c)? (19|20)[0-9]{2}
 """
 
@@ -189,7 +190,7 @@ def _entries(table: str) -> list[list[str]]:
 
 def signatures() -> list[Rule]:
     """All rules, the most important first."""
-    names = [(label, tuple(gates.split()), pattern) for label, gates, pattern in _entries(NAMES)]
+    names = [(label, _numbered(label, gates), pattern) for label, gates, pattern in _entries(NAMES)]
     sentences = [Rule(label, _spelt(gates), pattern, 0.9) for label, gates, pattern in _entries(SENTENCES)]
     tags = [Rule(label, ("spdx",), "spdx license identifier " + label.replace("-", " ").replace(".", " "), 1.0)
             for label, _, _ in sorted(names, key=lambda name: -len(name[0]))]
@@ -199,6 +200,13 @@ def signatures() -> list[Rule]:
     return tags + grants + sentences + bare + phrases
 
 
+def _numbered(label: str, gates: str) -> tuple[str, ...]:
+    """Gate words, also with the label's version written to them ("gpl3", "gplv3")."""
+    version = re.search(r"-(\d+)", label)
+    endings = ["", version[1], "v" + version[1]] if version else [""]
+    return tuple(word + ending for word in gates.split() for ending in endings)
+
+
 def _spelt(gates: str) -> tuple[str, ...]:
     """Gate words with both spellings of [sz]."""
     return tuple(dict.fromkeys(word.replace("[sz]", letter) for word in gates.split() for letter in "sz"))

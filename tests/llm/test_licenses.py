@@ -76,8 +76,9 @@ def test_gates_lose_nothing(spark):
     dice = random.Random(5)
 
     def sample(pattern):  # a string that may match: each group or option once, or left out
-        text = re.sub(r"\.\{0,\d+\}\?", " x ", pattern).replace("[cs]", "s").replace("[sz]", "z").replace("[e]?", "")
-        text = text.replace("(19|20)[0-9]{2}", "2020").replace(" ?", " ")
+        text = re.sub(r"\.\{0,\d+\}\?", " x ", pattern).replace("[cs]", "s").replace("[sz]", "z")
+        text = text.replace("(19|20)[0-9]{2}", "2020")
+        text = re.sub(r"([ a-z0-9])\?", lambda m: dice.choice([m[1], ""]), text)
         while "(" in text:
             text = re.sub(r"\(([^()]*)\)(\??)", lambda m: "" if m[2] and dice.random() < 0.5 else dice.choice(m[1].split("|")), text)
         return dice.choice(text.split("|"))
