@@ -126,7 +126,12 @@ def top_route(flights: DataFrame, registry: DataFrame, responses: DataFrame) ->
 def top_route_with(flights: DataFrame, airline_names: DataFrame, airports: DataFrame) -> DataFrame:
     """``top_route`` against prepared dimensions: (airline_icao, airline_name) and
     (icao, name, state), one row per code."""
-    best = top_per_group(flown_route_counts(flights), ["airline_icao"],
+    return top_route_of(flown_route_counts(flights), airline_names, airports)
+
+
+def top_route_of(counts: DataFrame, airline_names: DataFrame, airports: DataFrame) -> DataFrame:
+    """``top_route`` from the flights counted per airline and route, all three codes present."""
+    best = top_per_group(counts, ["airline_icao"],
                          [F.col("flights").desc(), F.col("origin_icao"), F.col("dest_icao")])
     origin = airports.select(F.col("icao").alias("origin_icao"),
                              F.col("name").alias("origin_name"),
@@ -163,7 +168,11 @@ def leading_airline(flights: DataFrame, registry: DataFrame, responses: DataFram
 def leading_airline_with(flights: DataFrame, airline_names: DataFrame,
                          airports: DataFrame) -> DataFrame:
     """``leading_airline`` against prepared dimensions (see ``top_route_with``)."""
-    counts = yearly_movements(flights)
+    return leading_airline_of(yearly_movements(flights), airline_names, airports)
+
+
+def leading_airline_of(counts: DataFrame, airline_names: DataFrame, airports: DataFrame) -> DataFrame:
+    """``leading_airline`` from counted movements (see ``yearly_movements``)."""
     best = top_per_group(counts, ["airport_icao", "year"],
                          [F.col("movements").desc(), F.col("airline_icao")])
     names = airports.select(F.col("icao").alias("airport_icao"), F.col("name").alias("airport_name"))

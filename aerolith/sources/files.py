@@ -63,3 +63,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def rename_reused(spark: SparkSession, landing_dir: str, archive_dir: str) -> list[str]:
+    """Give landed files whose name an archived file already has a name of their own.
+
+    Loads know files by name: a stream would pass over them, and the archive has no room for them.
+    The new name is ``<name>.again-<n>``, which also tells both deliveries apart in the curated table.
+    """
+    taken = {file_name(p) for p in list_files(spark, archive_dir)}
+    renamed = []
+    for path in list_files(spark, landing_dir):
+        name, number = file_name(path), 1
+        if name in taken:
+            while f"{name}.again-{number}" in taken:
+                number += 1
+            renamed.append(f"{path}.again-{number}")
+            rename(spark, path, renamed[-1])
+    return renamed
