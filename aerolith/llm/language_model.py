@@ -4,7 +4,8 @@ The model is a bigram model with Dirichlet smoothing: the chance of word w after
 is ``(pairs(s, w) + PRIOR * chance(w)) / (count(s) + PRIOR)``.  Every word is a state;
 reading a word that has followed it in training takes an arc with that probability, any
 other word takes the failure arc to the root, weighted ``PRIOR / (count(s) + PRIOR)``, and
-is read there.  Unknown words share one class.  One traversal from left to right carries
+is read there.  What discounting takes from the words seen in training goes to unseen ones, of
+which there are taken to be as many: each gets the chance of a word seen once.  One traversal from left to right carries
 the state and adds up log-probabilities.
 
 The counts cover every word and pair of the whole training corpus and are never gathered
@@ -132,7 +133,8 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10 probability by
     add-half smoothed word counts) and ``score`` (log10 probability by the automaton); input
     columns of those names are replaced.  A null ``train`` counts as false.  Without training
-    texts ``score`` is 0 for every text: all words are of the one unknown class.
+    texts ``score`` is 0 for every text, since nothing tells words apart.  An empty table gives an
+    empty result.
     """
     names = [c for c in docs.columns if c not in _SCORES]
     blocked, blocks = in_blocks(docs.select(*names, train.alias("_train")), doc_id, text)
@@ -174,9 +176,9 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
         number = np.empty(len(answers), np.int64)
         number[np.argsort(np.append(vocabulary, _pair_keys(vocabulary, pairs)))] = answers
         counts, followed = number[:len(vocabulary)], number[len(vocabulary):]
-        # Chances at the root: discounted counts; all unknown words share what the discount left.
+        # Chances at the root: discounted counts; as many unseen words as seen ones share what that leaves.
         share = max(tokens, 1)
-        root = np.where(counts > 0, (counts - DISCOUNT) / share, DISCOUNT * types / share if tokens else 1.0)
+        root = np.where(counts > 0, (counts - DISCOUNT) / share, DISCOUNT / share if tokens else 1.0)
         failure = np.append(0, np.log10(prior / (counts + prior)))
         pairs, followed = pairs[followed > 0].astype(np.int64), followed[followed > 0]
         state, word = pairs >> 32, pairs & 0xFFFFFFFF

@@ -5,9 +5,9 @@ Texts that agree in a whole band meet in the shuffle on band hashes.  The number
 bands and their rows follow from the recall asked for at the similarity threshold.
 Each band group only links its members to its first text, so a large group costs as
 many links as it has members.  Texts that hang together by such links are then
-verified on their full n-gram sets: every pair of texts in a group is decided by bit
-operations inside the tasks, large groups in tiles over many tasks, and only each
-text's number of links and one link to its group leave a task.
+verified on their full n-gram sets.  The sets are packed into tiles of some hundred texts,
+one row each; a task compares one or two tiles by bit operations and returns a row for each
+tile, with the number of links of its texts and just the links that join groups found before.
 """
 
 from __future__ import annotations
@@ -27,6 +27,12 @@ from .arrays import BYTE_CODES, Spans, scrambled, text_slices, words
 NGRAM, SIMILARITY, RECALL = 5, 0.8, 0.9999
 TILE = 512  # texts compared with each other in one go
 _COLUMNS = 1 << 16
+_TILE = ("component string, tile int, tiles int, keys array<string>, sizes array<int>, roots array<int>, "
+         "n_links array<bigint>, grams binary")
+_TILE_ARROW = pa.schema([("component", pa.string()), ("tile", pa.int32()), ("tiles", pa.int32()), ("keys", pa.list_(pa.string())),
+                         ("sizes", pa.list_(pa.int32())), ("roots", pa.list_(pa.int32())), ("n_links", pa.list_(pa.int64())),
+                         ("grams", pa.binary())])
+_EDGES = pa.list_(pa.struct([("src", pa.string()), ("dst", pa.string())]))
 
 
 def bands_for(similarity: float, recall: float, rows: int = 5) -> tuple[int, int]:
@@ -61,8 +67,8 @@ def _band_hashes(grams: np.ndarray, until: np.ndarray, bands: int, rows: int) ->
     return result
 
 
-def _links_within(sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """Which pairs of n-gram sets have at least this Jaccard similarity."""
+def _links(sets: list[np.ndarray], split: int, similarity: float) -> np.ndarray:
+    """Which pairs of n-gram sets, one before and one from ``split`` on, have this Jaccard similarity."""
     size = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), size)
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -70,7 +76,7 @@ def _links_within(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     number = np.cumsum(shared) - 1
     use = shared[column]
     owner, column = owner[use], number[column[use]]
-    common = np.zeros((len(sets), len(sets)), np.int64)
+    common = np.zeros((split, len(sets) - split), np.int64)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     for low in range(0, int(shared.sum()), _COLUMNS):
@@ -79,11 +85,9 @@ def _links_within(sets: list[np.ndarray], similarity: float) -> np.ndarray:
         present = np.zeros((len(sets), -(-width // 64) * 64), bool)
         present[owner[a:b], column[a:b] - low] = True
         bits = np.packbits(present, axis=1).view(np.uint64)
-        for i in range(len(sets)):
-            common[i] += np.bitwise_count(bits & bits[i]).sum(axis=1, dtype=np.int64)
-    links = common >= similarity * (size[:, None] + size - common) - 1e-9
-    np.fill_diagonal(links, False)
-    return links
+        for i in range(split):
+            common[i] += np.bitwise_count(bits[split:] & bits[i]).sum(axis=1, dtype=np.int64)
+    return common >= similarity * (size[:split, None] + size[split:] - common) - 1e-9
 
 
 def _roots(links: np.ndarray) -> np.ndarray:
@@ -97,27 +101,56 @@ def _roots(links: np.ndarray) -> np.ndarray:
         label = least
 
 
-def _verify(table: pa.Table, similarity: float, size: int) -> pa.Table:
-    """Links of each text of some groups; of a pair of tiles only the links between the two count."""
-    group = np.array(table["component"].to_pylist(), object)
-    tile = table["tile"].to_numpy()
+def _pack(table: pa.Table, similarity: float, size: int) -> pa.Table:
+    """Tiles of texts as one row each: keys, n-gram sets, links among them and what hangs together by these."""
+    tile = np.array([f"{c} {t}" for c, t in zip(table["component"].to_pylist(), table["tile"].to_pylist())], object)
     keys = np.array(table["key"].to_pylist(), object)
-    across = table["low"][0].as_py() != table["high"][0].as_py()
     sets: list[np.ndarray] = []
     for _, text, offsets in text_slices(table["text"]):
         grams, until = ngrams(text, offsets, size)
         sets += [np.unique(grams[a:b]) for a, b in zip(until[:-1], until[1:])]
-    found = {"key": [], "root": [], "n_links": []}
-    order = np.argsort(group, kind="stable")
-    for members in np.split(order, np.flatnonzero(group[order][1:] != group[order][:-1]) + 1):
-        links = _links_within([sets[i] for i in members], similarity)
-        if across:
-            links &= tile[members][:, None] != tile[members]
-        found["key"] += keys[members].tolist()
-        found["root"] += keys[members][_roots(links)].tolist()
-        found["n_links"] += links.sum(axis=1).tolist()
-    return pa.table({"key": pa.array(found["key"], pa.string()), "root": pa.array(found["root"], pa.string()),
-                     "n_links": pa.array(found["n_links"], pa.int64())})
+    rows = []
+    order = np.lexsort((keys, tile))
+    for members in np.split(order, np.flatnonzero(tile[order][1:] != tile[order][:-1]) + 1):
+        here = [sets[i] for i in members]
+        links = _links(here + here, len(here), similarity)
+        np.fill_diagonal(links, False)
+        root = _roots(links)
+        first = int(members[0])
+        rows.append({**{c: table[c][first].as_py() for c in ("component", "tile", "tiles")}, "keys": keys[members].tolist(),
+                     "sizes": [len(s) for s in here], "roots": root.tolist(), "n_links": links.sum(axis=1).tolist(),
+                     # A tile that makes up its component meets no other.
+                     "grams": np.concatenate(here).tobytes() if table["tiles"][first].as_py() > 1 else b""})
+    return pa.Table.from_pylist(rows, _TILE_ARROW)
+
+
+def _compare(table: pa.Table, similarity: float) -> pa.Table:
+    """Links between the texts of two tiles: their number for each text, and a few that join the tiles' groups."""
+    if table.num_rows < 2:  # chance has left the other tile without texts
+        return pa.table({"component": table["component"], "tile": table["tile"], "n_links": table["n_links"].combine_chunks().take(
+            pa.array([None] * table.num_rows, pa.int32())), "edges": pa.array([[]] * table.num_rows, _EDGES)})
+    one, two = table.sort_by("tile").to_pylist()
+    sets = [s for t in (one, two) for s in np.split(np.frombuffer(t["grams"], np.uint64), np.cumsum(t["sizes"])[:-1])]
+    split = len(one["keys"])
+    links = _links(sets, split, similarity)
+    keys = one["keys"] + two["keys"]
+    # Groups within each tile are known: only their roots need to be joined.
+    a, b = np.nonzero(links)
+    pairs = np.unique(np.stack([np.array(one["roots"])[a], np.array(two["roots"])[b] + split], 1), axis=0)
+    roots, place = np.unique(pairs, return_inverse=True)
+    joined = np.zeros((len(roots), len(roots)), bool)
+    place = place.reshape(-1, 2)
+    joined[place[:, 0], place[:, 1]] = joined[place[:, 1], place[:, 0]] = True
+    edges = [{"src": keys[x], "dst": keys[y]} for x, y in zip(roots, roots[_roots(joined)]) if x != y]
+    return pa.table({"component": [one["component"]] * 2, "tile": pa.array([one["tile"], two["tile"]], pa.int32()),
+                     "n_links": pa.array([links.sum(axis=1).tolist(), links.sum(axis=0).tolist()], pa.list_(pa.int64())),
+                     "edges": pa.array([edges, []], _EDGES)})
+
+
+def _add_links(table: pa.Table) -> pa.Table:
+    """Number of links of each text of a tile, over all comparisons of the tile."""
+    keys = next(k for k in table["keys"].to_pylist() if k)
+    return pa.table({"key": keys, "n_links": np.sum(table["n_links"].to_pylist(), axis=0)})
 
 
 def _text_key(text: str):
@@ -151,25 +184,35 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     keyed = docs.select(_text_key(text).alias("key"), F.col(text).alias("text"))
     signed = keyed.mapInArrow(sign, "key string, bands array<bigint>").dropDuplicates(["key"]).checkpoint()
     entries = signed.select("key", F.explode("bands").alias("band"))
-    first = entries.groupBy("band").agg(F.min("key").alias("dst"), F.max("key").alias("_last")).where("dst != _last")
-    edges = entries.join(first, "band").where("key != dst").select(F.col("key").alias("src"), "dst").distinct().checkpoint()
+    first = entries.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("_last")).where("first != _last")
+    # A text links to the smallest first text of its bands, and so do the other first texts.
+    hits = entries.join(first, "band").groupBy("key").agg(F.min("first").alias("dst"), F.collect_set("first").alias("firsts"))
+    edges = (hits.select(F.explode(F.array_union(F.array("key"), "firsts")).alias("src"), "dst")
+             .where("src != dst").distinct().checkpoint())
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     members = connected_components(vertices, edges).select(F.col("id").alias("key"), F.col("label").alias("component"))
 
     tiles = members.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
-    # Small groups share a task, a large one is spread over a task for each pair of its tiles.
+    # Small groups share a task, a large one has a task for each of its tiles.
     spread = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(4 * parts)).cast("string")).otherwise(F.col("component"))
     placed = (members.join(tiles, "component")
               .join(keyed.dropDuplicates(["key"]), "key")
-              .select("key", "component", "text", "tiles", F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int").alias("tile"), other)
-              .select("key", "component", "text", "tile", F.least("tile", "other").alias("low"),
-                      F.greatest("tile", "other").alias("high"), spread.alias("spread")))
-    verified = placed.groupBy("spread", "low", "high").applyInArrow(
-        lambda table: _verify(table, similarity, ngram), "key string, root string, n_links long").checkpoint()
-    links = verified.groupBy("key").agg(F.sum("n_links").alias("n_links")).where("n_links > 0")
-    true_edges = verified.where("key != root").select(F.col("key").alias("src"), F.col("root").alias("dst"))
+              .select("key", "component", "text", "tiles", F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int").alias("tile"),
+                      spread.alias("spread")))
+    packed = placed.groupBy("spread", "tile").applyInArrow(lambda table: _pack(table, similarity, ngram), _TILE).checkpoint()
+    other = F.explode(F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: t != F.col("tile")))
+    pairs = packed.where("tiles > 1").select("component", "tile", "keys", "sizes", "roots", "grams", other.alias("other"))
+    compared = pairs.groupBy("component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")).applyInArrow(
+        lambda table: _compare(table, similarity),
+        "component string, tile int, n_links array<bigint>, edges array<struct<src:string,dst:string>>").checkpoint()
+    alone = packed.where("tiles = 1").select(F.inline(F.arrays_zip("keys", "n_links")).alias("key", "n_links"))
+    shared = packed.where("tiles > 1").select("component", "tile", "keys", "n_links").unionByName(
+        compared.select("component", "tile", F.array().cast("array<string>").alias("keys"), "n_links"))
+    links = alone.unionByName(shared.groupBy("component", "tile").applyInArrow(_add_links, "key string, n_links long")).where("n_links > 0")
+    within = packed.select(F.explode(F.transform("keys", lambda k, i: F.struct(
+        k.alias("src"), F.get("keys", F.get("roots", i)).alias("dst")))).alias("edge")).select("edge.*").where("src != dst")
+    true_edges = within.unionByName(compared.select(F.inline("edges")))
     labels = connected_components(links.select(F.col("key").alias("id")), true_edges)
     return links.join(labels.select(F.col("id").alias("key"), F.col("label").alias("component")), "key")
 

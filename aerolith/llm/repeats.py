@@ -31,9 +31,10 @@ from .blocks import bucket_edges, doc_numbers, in_blocks
 
 RANGES = ArrayType(StructType().add("start", "integer").add("end", "integer"))
 UNIT_WINDOWS = 32  # one bit each in a 32-bit mask
+PARTS = 8  # a bucket compares its windows in so many parts, one after the other, to need less memory
 _ASK = "bucket int, block int, anchors binary"
 _SHARED = "block int, bucket int, shared binary"
-_UNITS = "bucket int, block int, key binary, doc binary, run binary, several binary, body binary"
+_UNITS = "bucket int, block int, part binary, key binary, doc binary, run binary, several binary, body binary"
 _OWNED = "block int, key binary, mask binary"
 
 
@@ -211,34 +212,44 @@ def repeated_passages(docs: DataFrame, doc_id: str, text: str, method: Method,
         bucket, edge = bucket_edges(parts["anchor"][pick], blocks, bits=48)
         cuts = list(zip(edge[:-1], edge[1:]))
         block = left["block"][0].as_py()
+        fine = ((parts["anchor"][pick] >> np.uint64(16)) * np.uint64(blocks * PARTS)) >> np.uint64(32)
 
         def column(values: np.ndarray) -> pa.Array:
             return pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary())
 
         return pa.table({
             "bucket": pa.array(bucket.astype(np.int32)), "block": pa.array([block] * len(bucket), pa.int32()),
-            "key": column(parts["key"][pick]),
+            "part": column((fine % np.uint64(PARTS)).astype(np.uint8)), "key": column(parts["key"][pick]),
             "doc": column(doc[pick]), "run": column(parts["run"][pick]), "several": column(several),
             "body": pa.array([content[until[a]:until[b]].tobytes() for a, b in cuts], pa.binary())})
 
-    def settle(table: pa.Table) -> pa.Table:
-        units = {name: joined(table[name], dtype) for name, dtype in (
-            ("key", np.uint64), ("doc", np.int64), ("run", np.uint8), ("several", bool))}
-        sizes = np.array([len(x) for x in table["run"].to_pylist()])
-        order = np.lexsort((units["doc"], units["key"]))
-        first = _first_of_runs(units["key"][order])
+    def taken(key: np.ndarray, doc: np.ndarray, run: np.ndarray, content: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """For each unit, the windows that a smaller id holds, as bits; ``begin`` is where its body lies in ``content``."""
+        order = np.lexsort((doc, key))
+        first = _first_of_runs(key[order])
         pick = order[first]
         kind = np.empty(len(order), np.int64)
         kind[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
+        owner = method.owners(run[pick], content[ragged(begin[pick], method.body_items(run[pick]))], doc[pick])
+        window = np.cumsum(run[pick]) - run[pick]
+        windows = ragged(window[kind], run)
+        bit = windows - np.repeat(window[kind], run)
+        earlier = (owner[windows] < np.repeat(doc, run)).astype(np.uint64) << bit.astype(np.uint64)
+        return np.add.reduceat(earlier, np.cumsum(run) - run).astype(np.uint32)
+
+    def settle(table: pa.Table) -> pa.Table:
+        units = {name: joined(table[name], dtype) for name, dtype in (
+            ("part", np.uint8), ("key", np.uint64), ("doc", np.int64), ("run", np.uint8), ("several", bool))}
+        sizes = np.array([len(x) for x in table["run"].to_pylist()])
+        content = joined(table["body"], method.body_type)
         run = units["run"].astype(np.int64)
         size = method.body_items(run)
-        content = joined(table["body"], method.body_type)[ragged((np.cumsum(size) - size)[pick], size[pick])]
-        owner = method.owners(run[pick], content, units["doc"][pick])
-        begin = np.cumsum(run[pick]) - run[pick]
-        windows = ragged(begin[kind], run)
-        bit = windows - np.repeat(begin[kind], run)
-        taken = (owner[windows] < np.repeat(units["doc"], run)).astype(np.uint64) << bit.astype(np.uint64)
-        mask = np.add.reduceat(taken, np.cumsum(run) - run).astype(np.uint32)
+        begin = np.cumsum(size) - size
+        mask = np.zeros(len(run), np.uint32)
+        for part in range(PARTS):  # equal windows have equal anchors, and so are in one part
+            at = np.flatnonzero(units["part"] == part)
+            if len(at):
+                mask[at] = taken(units["key"][at], units["doc"][at], run[at], content, begin[at])
         needed = (mask > 0) | units["several"]
         edge = np.append(0, np.cumsum(sizes))
         cuts = list(zip(edge[:-1], edge[1:]))

@@ -1,6 +1,7 @@
 """Automaton scores against a plain bigram model, and against the word-count baseline on held-out texts."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -25,7 +26,7 @@ def plain_scores(texts, train):
             count.update(seq)
             pairs.update(zip(seq, seq[1:]))
     total, types = sum(count.values()), len(count)
-    root = lambda w: (count[w] - DISCOUNT) / total if count[w] else DISCOUNT * types / total
+    root = lambda w: (count[w] - DISCOUNT) / total if count[w] else DISCOUNT / total
     result = []
     for text in texts:
         seq, score = tokens(text), 0.0
@@ -61,3 +62,12 @@ def test_odd_rows(spark):
     assert sorted(key(tuple(r)[2:]) for r in got) == sorted(key(x) for x in expected)
     assert {r.score for r in score_texts(docs, F.lit(False)).collect()} == {0.0}
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_gibberish_scores_below_every_text(spark):
+    dice = random.Random(8)
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    letters = " ".join("".join(dice.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7)) for _ in range(200))  # made up
+    scored = score_texts(docs.unionByName(spark.createDataFrame([(-1, letters)], docs.schema)), (F.col("doc_id") % 5 != 1) & (F.col("doc_id") >= 0))
+    rows = scored.where("(doc_id % 5 = 1 or doc_id < 0) and n_tokens > 20").selectExpr("doc_id", "score / n_tokens AS mean").orderBy("mean").collect()
+    assert rows[0].doc_id == -1 and rows[0].mean < rows[1].mean - 0.5
