@@ -16,28 +16,41 @@ from aerolith.session import work_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
+    """Documents that the quality rules accept.
+
+    Null and empty texts go, repeated rows all stay, and an empty table stays empty.
+    """
     verdict = quality.judge(docs.select(F.struct(*docs.columns).alias("document"), "text"))
     return verdict.where("kept").select("document.*")
 
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates: the one with the smallest id, null coming last.
+
+    Of rows that agree in id and text one stays.  Null texts count as empty ones, which are one group.
+    """
     return near_duplicates.keep_one_of_each(docs)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds; what loses everything goes."""
-    found = suffix_dedup.remove_repeated_text(docs.withColumnRenamed("text", "before"), text="before", whole_characters=True)
-    text = F.when(F.size("removed") == 0, F.col("before")).otherwise(F.col("kept").cast("string"))
-    result = found.withColumn("text", text).where("size(removed) = 0 or text != ''")
-    if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.when(F.size("removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
-    return result.select(*docs.columns)
+    """Documents without the passages that an earlier one holds; what loses everything goes.
+
+    Earlier means a smaller id, null coming last; rows with one id do not repeat each other.
+    Null and empty texts stay as they are.  ``n_chars``, where there is one, follows the text.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    found = suffix_dedup.remove_repeated_text(
+        docs.select("doc_id", "text", F.struct(*others).alias("others")), whole_characters=True)
+    whole = F.size("removed") == 0
+    text = F.when(whole, F.col("text")).otherwise(F.col("kept").cast("string"))
+    result = {c: F.col("others").getField(c) for c in others} | {"text": text}
+    if "n_chars" in others:
+        result["n_chars"] = F.when(whole, result["n_chars"]).otherwise(F.length(text))
+    return found.where(whole | (F.octet_length("kept") > 0)).select(*[result[c].alias(c) for c in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those that hold a benchmark question."""
+    """Documents without those that hold a benchmark question; null and empty texts hold none."""
     return decontamination.remove_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
