@@ -70,4 +70,4 @@ def test_gibberish_scores_below_every_text(spark):
     letters = " ".join("".join(dice.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7)) for _ in range(200))  # made up
     scored = score_texts(docs.unionByName(spark.createDataFrame([(-1, letters)], docs.schema)), (F.col("doc_id") % 5 != 1) & (F.col("doc_id") >= 0))
     rows = scored.where("(doc_id % 5 = 1 or doc_id < 0) and n_tokens > 20").selectExpr("doc_id", "score / n_tokens AS mean").orderBy("mean").collect()
-    assert rows[0].doc_id == -1 and rows[0].mean < rows[1].mean - 0.5
+    assert rows[0].doc_id == -1 and rows[0].mean < rows[len(rows) // 2].mean - 1.5
