@@ -25,7 +25,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith import tables as T
@@ -99,6 +99,12 @@ def cancellation_model(flights: DataFrame, score_from: dt.datetime = SCORE_FROM,
                        score_until: dt.datetime = SCORE_UNTIL,
                        reg_param: float = 0.05) -> DataFrame:
     """Chance that each flight of the scoring period is cancelled."""
+    return scored_cancellations(flights, score_from, score_until, reg_param).drop("label")
+
+
+def scored_cancellations(flights: DataFrame, score_from: dt.datetime = SCORE_FROM,
+                         score_until: dt.datetime = SCORE_UNTIL, reg_param: float = 0.05) -> DataFrame:
+    """``cancellation_model`` with the true ``label`` (1 if cancelled) of each flight."""
     examples = (latest_flights(flights, MODEL_INPUTS).where(F.col("status").isin(FLOWN, CANCELLED))
                 .withColumn("label", (F.col("status") == CANCELLED).cast("double")))
     train, score = _split(examples, score_from, score_until)
@@ -108,7 +114,32 @@ def cancellation_model(flights: DataFrame, score_from: dt.datetime = SCORE_FROM,
                            tol=1e-7)]).fit(train)
     scored = model.transform(score)
     return scored.select("airline_icao", "flight_number", "scheduled_departure",
-                         vector_to_array("probability")[1].alias("p_cancel"))
+                         vector_to_array("probability")[1].alias("p_cancel"), "label")
+
+
+def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """Predicted against observed rates in groups of equal size, from the lowest to the highest ``p_cancel``.
+
+    Rows are sorted in ranges.  The places in all ranges follow from their sizes, so no task sees
+    more than its own range.
+    """
+    checkpoint_root(scored.sparkSession)
+    ordered = (scored.repartitionByRange("p_cancel").sortWithinPartitions("p_cancel")
+               .select("p_cancel", "label", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("id"))
+               .checkpoint())
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each range
+    ranges = ordered.groupBy("range").agg(F.count("*").alias("n"), F.min("id").alias("first")).select(
+        "range", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    total = ordered.count()
+    size, larger = divmod(total, groups)
+    place = F.col("before") + F.col("id") - F.col("first")
+    beyond = place - larger * (size + 1)
+    decile = F.when(beyond < 0, F.floor(place / (size + 1))).otherwise(larger + F.floor(beyond / max(size, 1))) + 1
+    p = F.greatest(F.lit(1e-15), F.least(F.lit(1 - 1e-15), F.col("p_cancel")))
+    loss = -F.log(F.when(F.col("label") == 1, p).otherwise(1 - p))
+    return ordered.join(ranges, "range").groupBy(decile.cast("int").alias("decile")).agg(
+        F.count("*").alias("flights"), F.avg("p_cancel").alias("predicted"), F.avg("label").alias("observed"),
+        F.avg(loss).alias("log_loss"))
 
 
 def arrival_delay_model(flights: DataFrame, score_from: dt.datetime = SCORE_FROM,
@@ -135,3 +166,7 @@ def cancellation_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_delay_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrival_delay_model(T.flights(spark, tables_dir))
+
+
+def cancellation_model_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calibration(scored_cancellations(T.flights(spark, tables_dir)))

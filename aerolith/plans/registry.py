@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from aerolith import tables as T
 from aerolith.functions import parse_day_month_year, tokens, trim_ws
-from aerolith.functions.codes import icao_token
+from aerolith.functions.codes import iata_token, icao_token
+from aerolith.functions.text import blank_to_null
+from aerolith.operators.ranking import latest_per_key
+from aerolith.session import work_dir
 
 DATA = T.REGISTRY_DATA_COLUMNS
 
@@ -62,6 +65,27 @@ def clean_registry(registry: DataFrame) -> DataFrame:
     return registry.where(F.size(registry_rule_reasons()) == 0)
 
 
+def airlines_curated(spark: SparkSession, registry: DataFrame, out_dir: str) -> DataFrame:
+    """Write the latest sound entry of each airline with typed fields, and quarantine all broken lines.
+
+    Values are trimmed before they are checked, and a value left empty is null.  Below ``out_dir``,
+    ``quarantine`` gets the broken lines as received with their ``reasons``, and ``airlines`` the
+    curated table, which is returned.  A broken later entry never replaces a sound earlier one.
+    """
+    delivery = ["landing_file", "file_row", "landed_at"]
+    checked = registry.select(F.struct(*DATA, *delivery).alias("received"), *[blank_to_null(F.col(c)).alias(c) for c in DATA],
+                              *delivery).withColumn("reasons", registry_rule_reasons())
+    checked.where(F.size("reasons") > 0).select("received.*", "reasons").write.parquet(f"{out_dir}/quarantine")
+    parts = F.transform(F.split("activities", ","), trim_ws)
+    sound = checked.where(F.size("reasons") == 0).withColumns({
+        "icao": icao_token(F.col("icao_iata")), "iata": iata_token(F.col("icao_iata")),
+        "tax_id": F.regexp_replace("tax_id", "[^0-9]", ""), "activities": F.filter(parts, lambda x: x != ""),
+        "decision_date": parse_day_month_year(F.col("decision_date")), "valid_until": parse_day_month_year(F.col("valid_until"))})
+    latest_per_key(sound, ["icao"], ["landed_at", "landing_file", -F.col("file_row")],
+                   ["iata", *[c for c in DATA if c != "icao_iata"], *delivery]).write.parquet(f"{out_dir}/airlines")
+    return spark.read.parquet(f"{out_dir}/airlines")
+
+
 def registry_tax_id_conflicts(registry: DataFrame) -> DataFrame:
     """Tax ids (digits only) registered under more than one ICAO code or name."""
     digits = F.regexp_replace(F.col("tax_id"), r"[^0-9]", "")
@@ -85,3 +109,7 @@ def registry_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_tax_id_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry_tax_id_conflicts(T.registry(spark, tables_dir))
+
+
+def airlines_curated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return airlines_curated(spark, T.registry(spark, tables_dir), work_dir(spark, "curated-airlines"))

@@ -15,6 +15,7 @@ JOBS = {
     "flight_validation": flights.flight_validation_job,
     "registry_duplicates": registry.registry_duplicates_job,
     "registry_validation": registry.registry_validation_job,
+    "airlines_curated": registry.airlines_curated_job,
     "registry_tax_id_conflicts": registry.registry_tax_id_conflicts_job,
     "codes_to_fetch": coverage.codes_to_fetch_job,
     "airport_coverage": coverage.airport_coverage_job,

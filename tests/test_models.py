@@ -61,3 +61,19 @@ def test_delay_model_beats_route_mean(spark, scale):
     model_mae = float(np.mean(np.abs(merged["y"] - merged["predicted_delay_min"])))
     base_mae = float(np.mean(np.abs(merged["y"] - merged["base"])))
     assert model_mae < base_mae
+
+
+@pytest.mark.parametrize("count", [0, 7, 1003])
+def test_calibration_groups_are_equal_and_ordered(spark, count):
+    dice = np.random.default_rng(count)
+    p = np.round(dice.random(count), 2)  # made-up chances with many ties
+    label = (dice.random(count) < p).astype(float)
+    scored = spark.createDataFrame([(float(a), float(b)) for a, b in zip(p, label)], "p_cancel double, label double")
+    rows = models.calibration(scored).orderBy("decile").collect()
+    groups = [g for g in np.array_split(np.sort(p), 10) if len(g)]
+    assert [(r.decile, r.flights) for r in rows] == [(i + 1, len(g)) for i, g in enumerate(groups)]
+    assert [r.predicted for r in rows] == pytest.approx([g.mean() for g in groups])
+    assert sum(r.flights * r.observed for r in rows) == pytest.approx(label.sum())
+    clipped = np.clip(p, 1e-15, 1 - 1e-15)
+    loss = -np.log(np.where(label == 1, clipped, 1 - clipped)).sum()
+    assert sum(r.flights * r.log_loss for r in rows) == pytest.approx(loss)
