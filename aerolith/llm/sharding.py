@@ -4,11 +4,13 @@ Each metadata column is quantised into a few cells.  The cells of all columns fo
 grid, and the Hilbert curve visits it so that neighbours on the curve are neighbours
 in every dimension.  Rows sorted by their place on the curve are cut into runs of
 equal size: a filter on any of the columns then concerns few shards and few row
-groups.  Only identifiers and metadata are sorted, not the texts.
+groups.  To learn the shards alone, pass identifiers and metadata without the texts.
 """
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,35 +46,44 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def _cell(docs: DataFrame, column: str) -> Column:
-    """A cell number of ``BITS`` bits: quantiles of a number, a fingerprint of anything else."""
-    if isinstance(docs.schema[column].dataType, NumericType):
-        cells = 1 << BITS
-        edges = docs.agg(F.percentile_approx(column, [i / cells for i in range(1, cells)])).first()[0] or []
-        above = [F.when(F.col(column) > edge, 1).otherwise(0) for edge in edges]
-        return sum(above, F.lit(0))
-    return F.coalesce(F.pmod(F.xxhash64(column), F.lit(1 << BITS)).cast("int"), F.lit(0))
+def _numbers(docs: DataFrame, dimensions: list[str]) -> list[Column]:
+    """For each column a number in the order of its values.
+
+    All texts between the smallest and the largest begin with what these two share, so
+    the six bytes that follow tell them apart.
+    """
+    others = [c for c in dimensions if not isinstance(docs.schema[c].dataType, NumericType)]
+    as_bytes = {c: F.col(c).cast("string").cast("binary") for c in others}
+    ends = docs.agg(*[f(as_bytes[c]) for c in others for f in (F.min, F.max)]).first() if others else []
+    shared = {c: len(commonprefix([bytes(x or b"") for x in ends[2 * i:2 * i + 2]])) for i, c in enumerate(others)}
+    return [F.conv(F.rpad(F.hex(F.substring(as_bytes[c], shared[c] + 1, 6)), 12, "0"), 16, 10).cast("double")
+            if c in shared else F.col(c).cast("double") for c in dimensions]
 
 
 def shard_along_curve(docs: DataFrame, dimensions: list[str], shards: int, tie: str = "doc_id") -> DataFrame:
     """Deal rows into ``shards`` runs of the curve whose row counts are at most one apart.
 
     Adds ``curve`` (place on the curve), ``shard`` and ``slot`` (place in the shard, without
-    gaps); input columns of those names are replaced.  Rows of one cell are ordered by ``tie``,
-    so a cell of any size is cut like the others.  Nulls have a cell like any value.  An empty
+    gaps); input columns of those names are replaced.  Every column is cut at its quantiles, so
+    neighbouring cells hold neighbouring values.  Rows of one cell are ordered by ``tie``,
+    so a cell of any size is cut like the others.  Nulls share the last cell.  An empty
     table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("curve", "shard", "slot")
+    numbers = _numbers(docs, dimensions)
+    quantiles = [i / (1 << BITS) for i in range(1, 1 << BITS)]
+    edges = [e or [] for e in docs.agg(*[F.percentile_approx(n, quantiles) for n in numbers]).first()]
 
     @F.pandas_udf("long")
-    def place(cells: pd.DataFrame) -> pd.Series:
-        return pd.Series(hilbert_index(cells.to_numpy(), BITS))
+    def place(values: pd.DataFrame) -> pd.Series:
+        cells = [np.searchsorted(edge, values[c].to_numpy(np.float64, na_value=np.nan)) for edge, c in zip(edges, values)]
+        return pd.Series(hilbert_index(np.column_stack(cells), BITS))
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = F.struct(*[_cell(docs, c).alias(f"c{i}") for i, c in enumerate(dimensions)])
     # monotonically_increasing_id: the partition in the high bits, the row's place in it in the low 33.
-    placed = (docs.withColumn("curve", place(cells)).repartitionByRange(partitions, "curve", tie)
+    placed = (docs.withColumn("curve", place(F.struct(*[n.alias(f"c{i}") for i, n in enumerate(numbers)])))
+                  .repartitionByRange(partitions, "curve", tie)
                   .sortWithinPartitions("curve", tie)
                   .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
     part = F.shiftright("_at", 33)
@@ -87,10 +98,13 @@ def shard_along_curve(docs: DataFrame, dimensions: list[str], shards: int, tie:
                   .select(*docs.columns, "curve", "shard", "slot"))
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write the rows of ``docs`` into one folder per shard, sorted along the curve."""
-    (docs.join(placed.select(key, "shard", "slot"), key).repartition("shard").sortWithinPartitions("shard", "slot")
-         .drop("slot").write.partitionBy("shard").parquet(path))
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the rows of ``shard_along_curve`` into one folder per shard, sorted along the curve.
+
+    The rows already lie along the curve, so they are not shuffled again, and a large shard is
+    written by several tasks.  Repeated and missing ids make no difference.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def sharding_job(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:

@@ -35,12 +35,26 @@ def test_job_on_tables(spark, scale):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
-def test_odd_rows_and_files(spark, tmp_path):
+def test_odd_rows(spark):
     rows = [(i, None if i % 7 == 0 else "same", None if i % 5 == 0 else i, "x") for i in range(50)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, n int, shard string")
     placed = shard_along_curve(docs, ["lang", "n"], 8)
     assert sorted(Counter(r.shard for r in placed.collect()).values()) == [6] * 6 + [7] * 2
-    write_shards(docs.drop("shard"), placed, f"{tmp_path}/shards")
-    assert spark.read.parquet(f"{tmp_path}/shards").where("shard = 3").count() in (6, 7)
     assert shard_along_curve(docs.limit(0), ["lang", "n"], 8).count() == 0
     assert shard_along_curve(docs.limit(3), ["lang"], 8).count() == 3
+
+
+def test_files_hold_every_row_and_few_values(spark, tmp_path):
+    rows = [(None if i % 9 == 0 else i % 50, f"site-{i % 16:02d}", i * 37 % 1600, "text") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size int, text string")
+    placed = shard_along_curve(docs, ["source", "size"], 16)
+    write_shards(placed, f"{tmp_path}/shards")
+    read = spark.read.parquet(f"{tmp_path}/shards")
+    assert Counter(tuple(r) for r in read.select(docs.columns).collect()) == Counter(rows)
+    # Sixteen sources by sixteen size classes: a run of 16 cells is a square of 4 by 4.
+    held = defaultdict(lambda: (set(), set()))
+    for r in read.collect():
+        held[r.shard][0].add(int(r.source[-2:]))
+        held[r.shard][1].add(r["size"] // 100)
+    assert len(held) == 16
+    assert all(len(values) <= 6 and max(values) - min(values) <= 6 for both in held.values() for values in both)
