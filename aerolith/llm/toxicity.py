@@ -24,7 +24,6 @@ from .arrays import text_slices, words
 from .near_duplicates import NGRAM, RECALL, SIMILARITY, _band_hashes, bands_for, ngrams
 
 SAMPLE_PER_LABEL = 4000  # labelled documents that the terms and weights are learned from, for each label
-MAX_TERMS = 300          # strongest terms kept
 MIN_HOLDERS = 5          # different toxic texts that must hold a term, in whatever language; near-copies count once
 STEM, MIN_SLIP = 4, 5    # shortest beginning of a word, and shortest term that may be misspelled
 WINDOW = 8               # words to each side that a match is judged by
@@ -43,8 +42,9 @@ NOTHING, TERM, SLIP = 0, 1, 2
 class TermAutomaton:
     """The lexicon trie read with up to one edit, as a table of transitions.
 
-    A state is the set of trie nodes that may have been reached, each with the edits spent.
-    A term that ends in ``*`` matches any word that begins with it, but only without a slip.
+    A state is the set of trie nodes that may have been reached, each with the edits spent, and
+    whether the word began with a slip of a term that ends in ``*``: such a term matches any word
+    that begins with it.  Its last letter has to be right, or every shorter beginning would do.
     ``exceptions`` are ordinary words that resemble a term.
     """
 
@@ -58,44 +58,57 @@ class TermAutomaton:
                     children[node][byte] = len(children)
                     children.append({})
                 node = children[node][byte]
-            ends[node] = "stem" if term.endswith("*") else ends.get(node) or ("long" if len(term) >= MIN_SLIP else "short")
+            kind = "long" if len(term.rstrip("*")) >= MIN_SLIP else "short"
+            if term.endswith("*") or node not in ends:
+                ends[node] = f"{kind} stem" if term.endswith("*") else kind
         self.exceptions = set(exceptions)
         self.classes = np.zeros(256, np.int64)
         used = sorted({b for node in children for b in node})
         self.classes[used] = np.arange(1, len(used) + 1)
 
-        def closed(state: dict[int, int]) -> frozenset:
+        def closed(state: dict[int, int], slipped: bool) -> tuple[frozenset, bool]:
             """Letters left out of a word, but for the first: step on in the trie at the price of an edit."""
+            if slipped:  # only a term without a slip could still change the outcome
+                return frozenset((node, 0) for node, edits in state.items() if edits == 0), True
             for node, edits in list(state.items()):
                 if edits == 0 and node:
                     for child in children[node].values():
                         state.setdefault(child, 1)
-            return frozenset(state.items())
+            return frozenset(state.items()), False
 
-        first = closed({0: 0})
-        numbers, queue, table, accepts = {frozenset(): 0, "stem": 1, first: 2}, [first], {}, {}
+        first = closed({0: 0}, False)
+        numbers, queue, table, accepts = {(frozenset(), False): 0, "stem": 1, first: 2}, [first], {}, {}
         while queue:
             state = queue.pop()
+            nodes, slipped = state
+            # Letters that lead on in the trie; all others have the same outcome as no letter of any term.
+            letters = {byte for node, _ in nodes for byte in children[node]}
             row = np.zeros(len(used) + 1, np.int32)
-            for i, byte in enumerate([None, *used]):
+            for byte in [None, *letters]:
                 reached: dict[int, int] = {}
-                for node, edits in state:
-                    steps = [(children[node][byte], edits)] if byte in children[node] else []
+                slip = slipped
+                for node, edits in nodes:
+                    if byte in children[node]:
+                        child = children[node][byte]
+                        reached[child] = min(edits, reached.get(child, 2))
+                        slip |= edits == 1 and ends.get(child) == "long stem"
                     if edits == 0 and node:  # another letter, or one too many; the first letter has to be right
-                        steps += [(child, 1) for child in children[node].values()] + [(node, 1)]
-                    for child, spent in steps:
-                        reached[child] = min(spent, reached.get(child, 2))
-                if any(spent == 0 and ends.get(node) == "stem" for node, spent in reached.items()):
-                    row[i] = 1
-                    continue
-                after = closed(reached)
+                        for child in (*children[node].values(), node):
+                            reached.setdefault(child, 1)
+                if any(spent == 0 and ends.get(node, "").endswith("stem") for node, spent in reached.items()):
+                    after = "stem"
+                else:
+                    after = closed(reached, slip)
                 if after not in numbers:
                     numbers[after] = len(numbers)
                     queue.append(after)
-                row[i] = numbers[after]
+                if byte is None:
+                    row[:] = numbers[after]
+                else:
+                    row[self.classes[byte]] = numbers[after]
             table[numbers[state]] = row
-            found = {spent for node, spent in state if ends.get(node) == "long" or ends.get(node) == "short" and spent == 0}
-            accepts[numbers[state]] = TERM if 0 in found else SLIP if found else NOTHING
+            found = {spent for node, spent in nodes if ends.get(node) == "long" or ends.get(node) == "short" and spent == 0}
+            accepts[numbers[state]] = TERM if 0 in found else SLIP if found or slipped else NOTHING
         self.next = np.zeros((len(numbers), len(used) + 1), np.int32)
         self.next[1] = 1
         for number, row in table.items():
@@ -199,7 +212,7 @@ def _merge_copies(sample: DataFrame) -> DataFrame:
         "toxic", "text", F.coalesce(F.col("label").cast("string"), "key").alias("doc"))
 
 
-def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[str], list[str]]:
+def learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     """Terms that mark toxic texts, and words of other texts that are one slip away from a term.
 
     A beginning counts as a term if it marks toxic texts with many different endings.  Texts
@@ -222,19 +235,24 @@ def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[str
         F.col("bad") / size[1] >= 50 * (F.col("good") + 0.5) / (size.get(0, 0) + 1))
     # A whole word needs no stem: a beginning only counts if its words differ.
     ranked = (counted.where(strong & (~F.endswith("term", F.lit("*")) | (F.col("a") != F.col("b"))))
-                     .orderBy(F.desc("bad"), "term").limit(20 * max_terms).collect())
-    exact = {r.term for r in ranked if not r.term.endswith("*")}
+                     .select("term", "bad").collect())  # bounded by the words of the sample
     count = {r.term: r.bad for r in ranked}
+    whole: dict[str, int] = {}  # for each beginning, the count of its most frequent whole word
+    for term in count:
+        for length in range(len(term) + 1 if not term.endswith("*") else 0):
+            whole[term[:length]] = max(count[term], whole.get(term[:length], 0))
     kept: list[str] = []
+    stems_kept: set[str] = set()
     for term in sorted(count, key=lambda x: (len(x.rstrip("*")), x)):
         stem = term.rstrip("*")
-        whole = max((count[x] for x in exact if x.startswith(stem)), default=0)
-        if any(k.endswith("*") and stem.startswith(k[:-1]) for k in kept):
+        one = whole.get(stem, 0)
+        if any(stem[:length] in stems_kept for length in range(STEM, len(stem) + 1)):
             continue
-        if term.endswith("*") and whole > 0.5 * count[term] and count[term] - whole < max(MIN_HOLDERS, 0.2 * whole):
-            continue  # mostly one word, which is a term of its own
+        if term.endswith("*"):
+            if one > 0.5 * count[term] and count[term] - one < max(MIN_HOLDERS, 0.2 * one):
+                continue  # mostly one word, which is a term of its own
+            stems_kept.add(stem)
         kept.append(term)
-    kept = sorted(kept, key=lambda x: (-count[x], x))[:max_terms]
     automaton = TermAutomaton(kept)
 
     def near(batches):

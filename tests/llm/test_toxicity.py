@@ -25,13 +25,18 @@ def matches(automaton, found):
 
 def test_automaton_equals_edit_distance():
     terms = ["abcab", "abccba", "bbac", "cabba"]
-    automaton = TermAutomaton([*terms, "cca*"], exceptions=["abcaba"])
+    stem = "bcabc"
+    automaton = TermAutomaton([*terms, "cca*", stem + "*"], exceptions=["abcaba"])
     rng = random.Random(1)
     words = ["".join(rng.choice("abcx") for _ in range(rng.randint(1, 8))) for _ in range(20000)] + terms + ["abcaba"]
+    words += [stem[:2] + "x" + stem[2:] + "ing", stem[:2] + stem[3:] + "ed", stem[:-1] + "x"]
     for word, got in zip(words, matches(automaton, words)):
         # A slip never changes the first letter.
         near = any(len(t) > 4 and word[1:] and t[0] == word[0] and distance(t[1:], word[1:]) == 1 for t in terms)
-        expected = TERM if word in terms or word.startswith("cca") else SLIP if near and word != "abcaba" else 0
+        # Nor the last letter of a beginning.
+        near |= any(word[0] == stem[0] and word[n - 1] == stem[-1] and distance(stem[1:-1], word[1:n - 1]) == 1
+                    for n in range(2, len(word) + 1))
+        expected = TERM if word in terms or word.startswith(("cca", stem)) else SLIP if near and word != "abcaba" else 0
         assert got == expected, word
 
 
