@@ -9,6 +9,8 @@ repeats one too, and different values stay different.
 
 Questions that are too short for a window, have too few words besides placeholders, or are
 written without spaces are looked for word by word (or character by character) as a whole.
+If they hold a number and some words, they are also looked for as one template, whose values
+are compared over the whole question.
 
 Everything runs as DataFrame expressions.
 """
@@ -22,6 +24,7 @@ WINDOW = 10
 MIN_LITERALS = 6
 ANCHOR = 8       # first words of a whole question that are joined by hash, before the rest is compared
 WHOLE_TEXT = 4   # questions with fewer words only match texts that hold nothing else: any text may hold these words
+WHOLE_LITERALS = 3   # words besides placeholders that a whole question needs to match with other values
 BROADCAST_WINDOWS = 500_000  # at 64 bytes each, 32 MB
 # Units of measure that follow a number, in lower case.
 UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "oz", "lb", "lbs", "ml", "cl", "l",
@@ -56,6 +59,11 @@ def readings(words: Column) -> Column:
         for mark in ("", _NAME))))
 
 
+def template(word: Column) -> Column:
+    """A marked word as it stands in a template: numbers, names and units lose their value."""
+    return F.when(word >= ":", word).when(word >= "0", "0").otherwise(F.substring(word, 1, 1))
+
+
 def template_windows(texts: DataFrame, words: str, size: int, exact: bool = False) -> DataFrame:
     """The ``hash`` of every window of ``size`` template words and its place ``at``, beside the other columns.
 
@@ -63,13 +71,8 @@ def template_windows(texts: DataFrame, words: str, size: int, exact: bool = Fals
     does not grow with the size of the window.  ``words`` is dropped: it would be copied for
     every window.  With ``exact``, words are taken as they are.
     """
-    def template(word: Column) -> Column:
-        if exact:
-            return word
-        return F.when(word >= ":", word).when(word >= "0", "0").otherwise(F.substring(word, 1, 1))
-
     others = [c for c in texts.columns if c != words]
-    step = texts.select(*others, F.transform(words, lambda w: F.xxhash64(template(w))).alias("_hashes"))
+    step = texts.select(*others, F.transform(words, lambda w: F.xxhash64(w if exact else template(w))).alias("_hashes"))
     width = 1
     while width < size:
         by = min(width, size - width)
@@ -88,38 +91,51 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(F.regexp_replace(plain, UNSPACED, " $0 "), r"[ \n\t\r\x0B\f\u00A0\u3000]"), lambda word: word != "")
 
 
-def whole_matches(texts: DataFrame, questions: DataFrame) -> DataFrame | None:
+def _slot_use(words: Column) -> Column:
+    """For each placeholder, which one of the window first had its value."""
+    slots = F.filter(words, lambda word: word < ":")
+    return F.transform(slots, lambda word: F.array_position(slots, word))
+
+
+def whole_matches(texts: DataFrame, questions: DataFrame, other_values: bool = False) -> DataFrame | None:
     """``_key``, ``item_id`` and place ``at`` of the ``questions`` that ``texts`` hold as a whole, word by word.
 
-    The first words of a question are joined by hash, then all its words are compared.
+    The first words of a question are joined by hash, then all its words are compared.  With
+    ``other_values`` questions are templates: placeholders match any value that is used alike.
     """
-    asked = (questions.select("item_id", plain_words(F.col("text")).alias("asked")).where("size(asked) > 0")
-             .groupBy("asked").agg(F.min("item_id").alias("item_id")))
+    def forms(text: str) -> Column:
+        return readings(marked_words(F.col(text))) if other_values else F.array(plain_words(F.col(text)))
+
+    asked = questions.select("item_id", F.explode(forms("text")).alias("asked")).where("size(asked) > 0")
+    if other_values:
+        asked = (asked.where(F.exists("asked", lambda word: word.between("0", ":")))
+                 .where(F.size(F.filter("asked", lambda word: word >= ":")) >= WHOLE_LITERALS))
+    asked = asked.groupBy("asked").agg(F.min("item_id").alias("item_id"))
     width = F.least(F.size("asked"), F.lit(ANCHOR))
     found = None
     for size, short in sorted(tuple(r) for r in asked.select(width, F.size("asked") < WHOLE_TEXT).distinct().collect()):
-        some = asked.where(width == size)
-        anchors = (template_windows(some.select("asked", "item_id", F.slice("asked", 1, size).alias("words")), "words", size, exact=True)
-                   .select("hash", "asked", "item_id"))
-        words = texts.select("_key", plain_words(F.col("text")).alias("words"))
+        some = asked.where((width == size) & ((F.size("asked") < WHOLE_TEXT) == short))
+        anchors = (template_windows(some.select("asked", "item_id", F.slice("asked", 1, size).alias("words")), "words", size,
+                                    exact=not other_values).select("hash", "asked", "item_id"))
+        words = texts.select("_key", F.posexplode(forms("text")).alias("reading", "words"))
         if short:
             words = words.where(F.size("words") == size)
-        hits = (template_windows(words, "words", size, exact=True).join(anchors.select("hash").distinct(), "hash")
-                .groupBy("_key").agg(F.collect_set(F.struct("at", "hash")).alias("hits")))
-        matches = (texts.join(hits, "_key").select("_key", "hits", plain_words(F.col("text")).alias("words"))
-                   .select("_key", "words", F.explode("hits").alias("hit")).select("_key", "words", "hit.*")
-                   .join(anchors, "hash").where(F.slice("words", F.col("at") + 1, F.size("asked")) == F.col("asked"))
-                   .select("_key", "item_id", "at"))
+        hits = (template_windows(words, "words", size, exact=not other_values).join(anchors.select("hash").distinct(), "hash")
+                .groupBy("_key").agg(F.collect_set(F.struct("reading", "at", "hash")).alias("hits")))
+        here = F.slice(F.get("forms", F.col("reading")), F.col("at") + 1, F.size("asked"))
+        pairs = (texts.join(hits, "_key").select("_key", "hits", forms("text").alias("forms"))
+                 .select("_key", "forms", F.explode("hits").alias("hit")).select("_key", "forms", "hit.*")
+                 .join(anchors, "hash").select("_key", "item_id", "at", "asked", here.alias("here")))
+        if other_values:
+            same = ((F.transform("here", template) == F.transform("asked", template))
+                    & (_slot_use(F.col("here")) == _slot_use(F.col("asked"))))
+        else:
+            same = F.col("here") == F.col("asked")
+        matches = pairs.where(same).select("_key", "item_id", "at")
         found = matches if found is None else found.union(matches)
     return found
 
 
-def _slot_use(words: Column) -> Column:
-    """For each placeholder, which one of the window first had its value."""
-    slots = F.filter(words, lambda word: word < ":")
-    return F.transform(slots, lambda word: F.array_position(slots, word))
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """Documents that hold a benchmark question, as they are or with other values.
@@ -127,8 +143,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     Returns the columns of ``docs`` but for ``text``, ``item_id`` (the smallest of the matching
     items) and ``n_windows`` (matching windows), one row for each affected row.  Columns of
     ``docs`` with these names are replaced.  A window needs ``MIN_LITERALS`` words that are no
-    placeholders; items without such a window match as a whole, with their own values.  Items
-    of fewer than ``WHOLE_TEXT`` words only match texts that hold nothing else.  Null or empty
+    placeholders; items without such a window match as a whole: with their own values, and if they
+    hold a number and ``WHOLE_LITERALS`` words, also with others.  Items of fewer than
+    ``WHOLE_TEXT`` words only match texts that hold nothing else.  Null or empty
     texts and items match nothing.
     """
     def cut(words: Column | str, at: Column) -> Column:
@@ -156,9 +173,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
                  cut(F.get("readings", hit["reading"]), hit["at"]).alias("words")))).alias("hit"))
              .select("_key", "hit.*").withColumn("use", _slot_use(F.col("words")))
              .join(items, ["hash", "use"]).select("_key", "item_id", "at"))
-    whole = whole_matches(texts, questions.join(usable.select("text").distinct(), "text", "left_anti"))
-    leaks = ((leaks if whole is None else leaks.union(whole))
-             .groupBy("_key").agg(F.min("item_id").alias("item_id"), F.countDistinct("at").alias("n_windows")))
+    others = questions.join(usable.select("text").distinct(), "text", "left_anti")
+    for whole in (whole_matches(texts, others), whole_matches(texts, others, other_values=True)):
+        leaks = leaks if whole is None else leaks.union(whole)
+    leaks = (leaks.groupBy("_key").agg(F.min("item_id").alias("item_id"), F.countDistinct("at").alias("n_windows")))
     names = [c for c in docs.columns if c not in (text, "item_id", "n_windows")]
     return docs.select(key, *names).join(leaks, "_key").select(*names, "item_id", "n_windows")
 

@@ -42,7 +42,7 @@ def test_questions_without_a_window_match_as_a_whole(spark):
     asked = ["What is 17 times 23?", "Add 1 2 3 4 5 6 7 8 9 10 11 12", "小明有三个苹果，他又买了五个，一共有几个？", "Why?",
              "who was the first of them to go?"]
     leaks = [f"before it, {q.lower()} And after" for q in asked[:3] + asked[4:]] + ["今天的题目：" + asked[2] + "请回答。", "why"]
-    clean = ["what is 17 times 24", "Add 1 2 3 4 5 6 7 8 9 10 11 13", "小明有三个苹果，他又买了六个，一共有几个？", "and why not",
+    clean = ["what was 17 times 24", "Add 1 2 3 4 5 6 7 8 9 10 11 13", "小明有三个苹果，他又买了六个，一共有几个？", "and why not",
              "who was the first of them to stay"]
     docs = spark.createDataFrame(list(enumerate(leaks + clean)), "doc_id int, text string")
     items = spark.createDataFrame(list(enumerate(asked)), "item_id int, text string")
@@ -50,6 +50,26 @@ def test_questions_without_a_window_match_as_a_whole(spark):
     assert found == {0: 0, 1: 1, 2: 2, 3: 4, 4: 2, 5: 3}
 
 
+def test_short_questions_with_other_values(spark):
+    # Made-up questions; the pattern of each says which values have to be equal.
+    number, name = r"\d+", r"[A-Z][a-z]+"
+    asked = {
+        "What is 17 times 23?": rf"\bwhat is (?!(\d+) times \1\b){number} times {number}\b",
+        "What is 5 plus 5?": r"\bwhat is (\d+) plus \1\b",
+        "Sam has 4 apples and buys 9.": rf"\b{name} has (?!(\d+) apples and buys \1\b){number} apples and buys {number}\b",
+    }
+    values = ["3", "17", "208"]
+    texts = [f"{before}{text}{after}" for before in ("", "so: ", "Here is one.\n") for after in ("", " And more")
+             for a in values for b in values
+             for text in (f"What is {a} times {b}?", f"What is {a} plus {b}?", f"Tom has {a} apples and buys {b}.",
+                          f"What is {a} minus {b}?", f"Tom has {a} apples and sells {b}.")]
+    expected = {(i, n) for i, text in enumerate(texts) for n, pattern in enumerate(asked.values())
+                if re.search(pattern, text, re.IGNORECASE)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(n, text) for n, text in enumerate(asked)], "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == expected
+
+
 def test_verbatim_passages_in_tables(spark):
     plain = lambda t: re.sub(r"[^\w\s]", "", (t or "").lower()).split()
     for scale in ("sf0.01", "odd"):
