@@ -2,7 +2,7 @@
 
 import pytest
 
-from aerolith.plans import analytics, coverage, dimensions, flights, sql_statement, registry
+from aerolith.plans import analytics, connections, coverage, dimensions, flights, sql_statement, registry
 from tests.helpers import assert_same_rows, data_dir, duckdb_result
 
 JOBS = {
@@ -37,6 +37,7 @@ JOBS = {
     "airport_delay_summary": analytics.airport_delay_summary_job,
     "justification_breakdown": analytics.justification_breakdown_job,
     "route_punctuality": analytics.route_punctuality_job,
+    "missed_connections": connections.missed_connections_job,
     "delay_propagation": analytics.delay_propagation_job,
     "leading_airline_restatements": analytics.leading_airline_restatements_job,
     "flights_curated": flights.flights_curated_job,
