@@ -203,7 +203,7 @@ def late_records(flights: DataFrame, threshold_days: int = LATE_AFTER_DAYS) -> D
 # ---------------------------------------------------------------- validation
 
 
-def _is_blank(c: Column) -> Column:
+def _blank(c: Column) -> Column:
     return c.isNull() | (trim_ws(c) == "")
 
 
@@ -211,17 +211,21 @@ def _rule(name: str, broken: Column) -> Column:
     return F.when(F.coalesce(broken, F.lit(False)), F.lit(name))
 
 
-def flight_rule_reasons(flights: DataFrame) -> Column:
-    """Array of broken validation rules, in rule order; empty when the row is clean."""
-    status = normalise_status(F.col("situation"))
+def flight_rule_reasons(flights: DataFrame, standard: bool = False) -> Column:
+    """Array of broken validation rules, in rule order; empty when the row is clean.
+
+    ``standard`` rows have been standardised: their codes are never blank, their status needs no clean-up.
+    """
+    status = F.col("situation") if standard else normalise_status(F.col("situation"))
+    blank = F.isnull if standard else _blank
     airline, origin, dest = F.col("airline_icao"), F.col("origin_icao"), F.col("dest_icao")
     rules = [
-        _rule("missing_airline", _is_blank(airline)),
-        _rule("bad_airline", ~_is_blank(airline) & ~airline.rlike(r"^[A-Z]{3}\z")),
-        _rule("missing_origin", _is_blank(origin)),
-        _rule("missing_destination", _is_blank(dest)),
-        _rule("bad_airport", (~_is_blank(origin) & ~origin.rlike(r"^[A-Z]{4}\z"))
-              | (~_is_blank(dest) & ~dest.rlike(r"^[A-Z]{4}\z"))),
+        _rule("missing_airline", blank(airline)),
+        _rule("bad_airline", ~blank(airline) & ~airline.rlike(r"^[A-Z]{3}\z")),
+        _rule("missing_origin", blank(origin)),
+        _rule("missing_destination", blank(dest)),
+        _rule("bad_airport", (~blank(origin) & ~origin.rlike(r"^[A-Z]{4}\z"))
+              | (~blank(dest) & ~dest.rlike(r"^[A-Z]{4}\z"))),
         _rule("same_endpoints", origin == dest),
         _rule("missing_schedule", F.col("scheduled_departure").isNull()),
         _rule("unknown_situation", status.isNull() | ~status.isin(FLOWN, CANCELLED, NOT_INFORMED)),
@@ -251,20 +255,22 @@ def flights_curated(spark: SparkSession, flights: DataFrame, out_dir: str) -> Da
     """Write the latest sound version of each flight, and quarantine all broken rows.
 
     Rows are checked after standardising; a missing flight number also breaks a row.  Below
-    ``out_dir``, ``quarantine`` gets the broken rows as received with their ``reasons``, and
-    ``flights`` the curated table, which is returned.
+    ``out_dir``, ``checked`` gets every standardised row with its ``reasons``, ``quarantine`` the
+    broken rows as received with theirs, and ``flights`` the curated table, which is returned.
+    Both are made from the stored check, so every rule is evaluated once for each row.
     """
+    codes = ["airline_icao", "origin_icao", "dest_icao"]
+    changed = [*codes, "flight_number", "situation"]
     standard = flights.select(
-        F.struct(*T.FLIGHT_COLUMNS).alias("received"),
-        *[standard_code(F.col(c)).alias(c) for c in ("airline_icao", "origin_icao", "dest_icao")],
+        F.struct(*changed).alias("received"), *[standard_code(F.col(c)).alias(c) for c in codes],
         standard_flight_number(F.col("flight_number")).alias("flight_number"),
-        normalise_status(F.col("situation")).alias("situation"),
-        *[c for c in T.FLIGHT_COLUMNS
-          if c not in ("airline_icao", "origin_icao", "dest_icao", "flight_number", "situation")])
+        normalise_status(F.col("situation")).alias("situation"), *[c for c in T.FLIGHT_COLUMNS if c not in changed])
     unnumbered = F.when(F.col("flight_number").isNull(), F.array(F.lit("missing_flight_number"))).otherwise(
         F.array().cast("array<string>"))
-    checked = standard.withColumn("reasons", F.concat(flight_rule_reasons(standard), unnumbered))
-    checked.where("size(reasons) > 0").select("received.*", "reasons").write.parquet(f"{out_dir}/quarantine")
+    standard.withColumn("reasons", F.concat(flight_rule_reasons(standard, standard=True), unnumbered)).write.parquet(f"{out_dir}/checked")
+    checked = spark.read.parquet(f"{out_dir}/checked")
+    checked.where("size(reasons) > 0").select(
+        *[F.col(f"received.{c}") if c in changed else c for c in T.FLIGHT_COLUMNS], "reasons").write.parquet(f"{out_dir}/quarantine")
     latest_per_key(checked.where("size(reasons) = 0"), KEY, ["landed_at", "landing_file", "file_row"],
                    NON_KEY_DATA + ["landing_file", "file_row", "landed_at"]).write.parquet(f"{out_dir}/flights")
     return spark.read.parquet(f"{out_dir}/flights")

@@ -82,3 +82,5 @@ def test_every_row_is_sound_or_in_quarantine(spark, tmp_path):
     place = ["landing_file", "file_row"]
     assert 0 < quarantine.count() < received.count()
     assert curated.join(quarantine, place).count() == 0
+    checked = spark.read.parquet(str(tmp_path / "out" / "checked"))  # each row once, and both tables are made from it
+    assert checked.count() == received.count() and checked.where("size(reasons) > 0").count() == quarantine.count()
