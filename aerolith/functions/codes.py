@@ -31,4 +31,4 @@ def standard_code(col: Column) -> Column:
 def standard_flight_number(col: Column) -> Column:
     """Trimmed flight number without leading zeros ('0070' -> '70', '000' -> '0')."""
     trimmed = trim_ws(col)
-    return F.when(trimmed != "", F.regexp_replace(trimmed, r"^[0\s]+(?!$)", ""))
+    return F.when(F.startswith(trimmed, F.lit("0")), F.regexp_replace(trimmed, r"^[0\s]+(?!$)", "")).when(trimmed != "", trimmed)

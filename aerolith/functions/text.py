@@ -20,8 +20,12 @@ _COMBINING_MARKS = r"\p{M}+"
 
 
 def trim_ws(col: Column) -> Column:
-    """Remove outer Unicode white space (tabs, no-break spaces, ...)."""
-    return F.regexp_replace(col, _OUTER_WHITE_SPACE, "")
+    """Remove outer Unicode white space (tabs, no-break spaces, ...).
+
+    Text with a printable ASCII character at both ends has none, and skips the regular expression.
+    """
+    bare = F.ascii(col).between(33, 126) & F.ascii(F.substring(col, -1, 1)).between(33, 126)
+    return F.when(bare, col).otherwise(F.regexp_replace(col, _OUTER_WHITE_SPACE, ""))
 
 
 def tokens(col: Column) -> Column:

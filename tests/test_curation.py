@@ -1,7 +1,9 @@
 """Flight curation, registry quality, coverage and analytics against their SQL statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from aerolith.functions import standard_flight_number, trim_ws
 from aerolith.plans import analytics, connections, coverage, dimensions, flights, sql_statement, registry
 from tests.helpers import assert_same_rows, data_dir, duckdb_result
 
@@ -84,3 +86,11 @@ def test_every_row_is_sound_or_in_quarantine(spark, tmp_path):
     assert curated.join(quarantine, place).count() == 0
     checked = spark.read.parquet(str(tmp_path / "out" / "checked"))  # each row once, and both tables are made from it
     assert checked.count() == received.count() and checked.where("size(reasons) > 0").count() == quarantine.count()
+
+
+def test_clean_text_skips_the_regular_expression(spark):
+    values = ["", " ", "A", " A", "A\t", "A B", "\u00a0A\u2003", "\u00c3O ", "O\u00c3", "007", " 0070", "000", "0 7", None]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", trim_ws(F.col("v")), standard_flight_number(F.col("v")))
+    assert [tuple(r) for r in rows.collect()] == [(v, v and v.strip(), n) for v, n in zip(values, [
+        None, None, "A", "A", "A", "A B", "A", "\u00c3O", "O\u00c3", "7", "70", "0", "7", None])]
+    assert "CASE WHEN" in str(trim_ws(F.col("v")))
