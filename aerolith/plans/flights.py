@@ -143,15 +143,29 @@ def _content_hashes(flights: DataFrame) -> DataFrame:
         F.xxhash64(F.lit("salt"), *content).alias("_h2"))
 
 
+def _alike_files(flights: DataFrame) -> DataFrame:
+    """Files that may hold the same contents as another: the extremes of their content hashes agree.
+
+    Extremes do not depend on repeats, so no row has to be shuffled to find them.
+    """
+    hashes = [F.xxhash64(*DATA), F.xxhash64(F.lit("salt"), *DATA)]
+    extremes = [f"_{n}" for n in range(4)]
+    files = flights.groupBy("landing_file").agg(
+        *[f(h).alias(n) for n, (f, h) in zip(extremes, [(f, h) for f in (F.min, F.max) for h in hashes])])
+    shared = files.groupBy(*extremes).agg(F.count(F.lit(1)).alias("_files")).where("_files > 1")
+    return files.join(shared, extremes, "left_semi").select("landing_file")
+
+
 def resent_files(flights: DataFrame) -> DataFrame:
     """Pairs of files that hold exactly the same set of record contents.
 
     Each file's content set is summarised by a fingerprint (its size and the
     exact sums of two independent 64-bit content hashes, which do not depend
     on row order); only files with equal fingerprints are paired, and each
-    candidate pair is then confirmed exactly by matching its contents.
+    candidate pair is then confirmed exactly by matching its contents.  Files that
+    cannot equal another are left out before any of this.
     """
-    hashed = _content_hashes(flights)
+    hashed = _content_hashes(flights.join(F.broadcast(_alike_files(flights)), "landing_file", "left_semi"))
     prints = (hashed.groupBy("landing_file")
                     .agg(F.count(F.lit(1)).alias("records"),
                          F.max("landed_at").alias("landed_at"),

@@ -94,3 +94,13 @@ def test_clean_text_skips_the_regular_expression(spark):
     assert [tuple(r) for r in rows.collect()] == [(v, v and v.strip(), n) for v, n in zip(values, [
         None, None, "A", "A", "A", "A B", "A", "\u00c3O", "O\u00c3", "7", "70", "0", "7", None])]
     assert "CASE WHEN" in str(trim_ws(F.col("v")))
+
+
+def test_only_files_that_may_equal_another_are_compared(spark):
+    # Made-up files: b repeats a in another order, with one row twice; c lacks a row of theirs.
+    rows = [(f, n) for f, numbers in (("a", "123"), ("b", "3211"), ("c", "12")) for n in numbers]
+    records = spark.createDataFrame(rows, "landing_file string, flight_number string").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in flights.DATA if c != "flight_number"],
+        F.lit("2021-01-01").cast("timestamp_ntz").alias("landed_at"))
+    assert {r.landing_file for r in flights._alike_files(records).collect()} == {"a", "b"}
+    assert [tuple(r)[:3] for r in flights.resent_files(records).collect()] == [("a", "b", 3)]
