@@ -29,13 +29,17 @@ def column_types(runs: DataFrame) -> DataFrame:
     before anything else, so a value that fills a column costs one row for each run.
     """
     columns = [c for c in runs.columns if c != RUN_COLUMN]
-    values = (runs.unpivot([RUN_COLUMN], columns, "column_name", "value")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in columns])
+    values = (runs.select(RUN_COLUMN, F.inline(pairs))
               .groupBy("column_name", "value", RUN_COLUMN).agg(F.count(F.lit(1)).alias("n")))
     merged = (values.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
               .groupBy("column_name").agg(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
                                           F.count("value").alias("distinct_values")))
-    fits = (values.where("value IS NOT NULL").groupBy("column_name", RUN_COLUMN)
-            .agg(*[F.expr(f"bool_and({rule})").alias(name) for name, rule in FITS.items()]))
+    # Nulls are left out last and the counts kept, so that both results share one scan and shuffle of the values.
+    fits = (values.groupBy("column_name", RUN_COLUMN)
+            .agg(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+                 *[F.expr(f"bool_and(value IS NULL OR {rule})").alias(name) for name, rule in FITS.items()])
+            .where("filled > 0"))
     first = F.coalesce(*[F.when(F.col(name), name) for name in FITS], F.lit("string"))
     by_run = (fits.withColumn("run_type", first).groupBy("column_name")
               .agg(F.array_sort(F.collect_set("run_type")).alias("run_types"), *[F.bool_and(name).alias(name) for name in FITS])
